@@ -32,7 +32,7 @@ from fitspark.operators.ingest import (
 )
 from fitspark.plans.export import snapshot_rows, workouts_newest_first as newest_first, write_snapshot
 from fitspark.plans.imports import ImportRun, classify_batch, parse_elements
-from fitspark.schemas import PAYLOADS, WORKOUT_COLUMNS
+from fitspark.schemas import CSV_FILES, PAYLOADS, WORKOUT_COLUMNS, WORKOUTS
 from fitspark.session import configure, scratch_dir
 from fitspark.sources import payloads as payload_source
 from fitspark.sources.csv_folder import (
@@ -415,3 +415,61 @@ def csv_rejected_rows(spark, folder):
     new = skip_of(_listed(spark, folder), table(spark, folder, "processed_files"))
     rows = table(spark, folder, "csv_rows").join(new.select("file_name"), "file_name", "left_semi")
     return csv_rejected_of(read_csv_of(rows))
+
+
+def _csv_store(spark, folder):
+    root = scratch_dir(spark, "csv-store")
+    return WorkoutStore(
+        spark, root,
+        base_workouts=f"{folder.rstrip('/')}/workouts.parquet",
+        base_processed_files=f"{folder.rstrip('/')}/processed_files.parquet",
+    )
+
+
+def import_csv_folder(spark, folder, now=DEFAULT_NOW):
+    from fitspark.plans.csv_import import import_csv_folder as load
+    store = _csv_store(spark, folder)
+    return load(spark, table(spark, folder, "csv_files"), table(spark, folder, "csv_rows"), store, store.next_batch_id(), now)
+
+
+def processed_files_ledger(spark, folder, now=DEFAULT_NOW):
+    from fitspark.plans.csv_import import import_csv_folder as load, processed_files_ledger as ledger_of
+    store = _csv_store(spark, folder)
+    batch = store.next_batch_id()
+    load(spark, table(spark, folder, "csv_files"), table(spark, folder, "csv_rows"), store, batch, now)
+    return ledger_of(store, batch)
+
+
+# --- streams ------------------------------------------------------------------------
+
+def _table_stream(spark, folder, name, schema, files_per_batch=1):
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+def stream_ingest(spark, folder):
+    from fitspark.streaming.ingest import stream_ingest as start
+    store = _store(spark, folder)
+    query = start(spark, _table_stream(spark, folder, "payloads", PAYLOADS), store,
+                  f"{store.root}/_checkpoint", f"{store.root}/snapshot", DEFAULT_NOW)
+    query.awaitTermination()
+    return store.import_log().drop("batch_id")
+
+
+def stream_csv_folder(spark, folder):
+    from fitspark.streaming.csv_folder import stream_csv_folder as start
+    store = _csv_store(spark, folder)
+    query = start(spark, _table_stream(spark, folder, "csv_files", CSV_FILES), table(spark, folder, "csv_rows"),
+                  store, f"{store.root}/_checkpoint", DEFAULT_NOW)
+    query.awaitTermination()
+    return store.table("processed_files").join(
+        table(spark, folder, "processed_files").select("filename"), "filename", "left_anti"
+    ).select("filename", "file_create_datetime", "records_inserted")
+
+
+def stream_weekly_summary(spark, folder):
+    from fitspark.streaming.weekly import current_weekly_summary, stream_weekly_summary as start
+    root = scratch_dir(spark, "weekly")
+    query = start(spark, _table_stream(spark, folder, "workouts", WORKOUTS), f"{root}/updates", f"{root}/_checkpoint")
+    query.awaitTermination()
+    return current_weekly_summary(spark, f"{root}/updates")

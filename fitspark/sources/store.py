@@ -6,6 +6,8 @@ Layout under one root folder, every table partitioned by ``batch_id``:
     route_points/batch_id=N/   12 columns of their GPS points
     import_log/batch_id=N/     one row per payload of the batch
     rejected/batch_id=N/       workout elements that could not be stored
+    processed_files/batch_id=N/  ledger entries of CSV files loaded by the batch
+    csv_rejected/batch_id=N/   CSV lines that could not be loaded
 
 A store may also sit on top of read-only history tables (``base_workouts``,
 ``base_route_points``) that were loaded before it existed; they count as stored rows
@@ -19,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fitspark.schemas import IMPORT_LOG, ROUTE_POINT_COLUMNS, ROUTE_POINTS, WORKOUT_COLUMNS, WORKOUTS
+from fitspark.schemas import IMPORT_LOG, PROCESSED_FILES, ROUTE_POINT_COLUMNS, ROUTE_POINTS, WORKOUT_COLUMNS, WORKOUTS
 
 TABLES = {"workouts": WORKOUTS, "route_points": ROUTE_POINTS}
+LEDGER = {"processed_files": PROCESSED_FILES}
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -49,12 +52,14 @@ class WorkoutStore:
         root: str,
         base_workouts: DataFrame | str | None = None,
         base_route_points: DataFrame | str | None = None,
+        base_processed_files: DataFrame | str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self._base = {
             "workouts": self._as_frame(base_workouts, WORKOUTS),
             "route_points": self._as_frame(base_route_points, ROUTE_POINTS),
+            "processed_files": self._as_frame(base_processed_files, PROCESSED_FILES),
         }
 
     def _as_frame(self, src, schema):
@@ -70,7 +75,7 @@ class WorkoutStore:
 
         Returns one row per table: table_name and its row count.
         """
-        for table in list(TABLES) + ["import_log", "rejected"]:
+        for table in list(TABLES) + ["import_log", "rejected", "processed_files", "csv_rejected"]:
             if not _exists(self.spark, self.path(table)):
                 _mkdirs(self.spark, self.path(table))
         counts = [
@@ -88,7 +93,7 @@ class WorkoutStore:
     def table(self, table: str, before_batch: int | None = None) -> DataFrame:
         """All stored rows of a table (base history first), optionally only those of
         batches before ``before_batch``; the table's own columns only."""
-        schema = TABLES[table]
+        schema = {**TABLES, **LEDGER}[table]
         batches = self._batches(table, schema)
         if before_batch is not None:
             batches = batches.where(F.col("batch_id") < before_batch)
@@ -104,6 +109,10 @@ class WorkoutStore:
     def route_points(self, before_batch: int | None = None) -> DataFrame:
         return self.table("route_points", before_batch).select(*ROUTE_POINT_COLUMNS)
 
+    def processed_files(self) -> DataFrame:
+        """The processed-files ledger: earlier entries plus those of every CSV load."""
+        return self.table("processed_files")
+
     def import_log(self) -> DataFrame:
         return self._batches("import_log", IMPORT_LOG)
 
@@ -120,9 +129,20 @@ class WorkoutStore:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
     def next_batch_id(self) -> int:
-        """One above the highest batch in the import log (0 for a new store)."""
-        row = self.import_log().agg(F.max("batch_id")).first()
-        return 0 if row[0] is None else int(row[0]) + 1
+        """One above the highest batch any table of the store holds (0 when new)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        highest = -1
+        for table in ("workouts", "route_points", "import_log", "rejected", "processed_files", "csv_rejected"):
+            path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                continue
+            for status in fs.listStatus(path):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith("batch_id="):
+                    highest = max(highest, int(name.split("=", 1)[1]))
+        return highest + 1
 
     def size_mb(self) -> float:
         """On-disk size of the stored tables in MB (bytes / 1024**2, 2 places); 0 on error."""
