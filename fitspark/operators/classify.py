@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from fitspark.operators.sequence import running_sum
 
-ARRIVAL_KEY = F.struct(F.col("received_at"), F.col("payload_id"), F.col("workout_pos"))
+def arrival_key():
+    """The order in which a one-at-a-time import would meet the elements."""
+    return F.struct(F.col("received_at"), F.col("payload_id"), F.col("workout_pos"))
 
 
 def first_valid_wins(described: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def first_valid_wins(described: DataFrame) -> DataFrame:
     winners = (
         described.where(F.col("valid") & F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.min(ARRIVAL_KEY).alias("first"))
+        .agg(F.min(arrival_key()).alias("first"))
     )
     return winners.select("id", F.col("first.payload_id").alias("payload_id"), F.col("first.workout_pos").alias("workout_pos"))
 
@@ -54,7 +56,7 @@ def classify(described: DataFrame, stored_ids: DataFrame) -> DataFrame:
     winners = (
         slim.where(F.col("valid") & F.col("id").isNotNull())
         .groupBy("id")
-        .agg(F.min(ARRIVAL_KEY).alias("first"))
+        .agg(F.min(arrival_key()).alias("first"))
     )
     decided = (
         slim.join(known, "id", "left")
@@ -64,8 +66,8 @@ def classify(described: DataFrame, stored_ids: DataFrame) -> DataFrame:
             F.when(F.col("id").isNotNull() & F.col("known").isNotNull(), "duplicate")
             .when(F.col("id").isNull(), F.when(F.col("valid"), "stored").otherwise("rejected"))
             .when(F.col("first").isNull(), "rejected")
-            .when(ARRIVAL_KEY < F.col("first"), "rejected")
-            .when(ARRIVAL_KEY == F.col("first"), "stored")
+            .when(arrival_key() < F.col("first"), "rejected")
+            .when(arrival_key() == F.col("first"), "stored")
             .otherwise("duplicate"),
         )
         .select("payload_id", "workout_pos", "outcome")

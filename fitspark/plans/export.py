@@ -11,7 +11,8 @@ from fitspark.schemas import WORKOUT_COLUMNS
 
 # Newest first by the start text (code-point order, so mixed offsets are not
 # chronological; '' sorts after every non-empty text and NULL last), then by id.
-NEWEST_FIRST = [F.col("start_time").desc_nulls_last(), F.col("id").asc_nulls_last()]
+def newest_first_order():
+    return [F.col("start_time").desc_nulls_last(), F.col("id").asc_nulls_last()]
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,13 +26,13 @@ CSV_OPTIONS = {
 def workouts_newest_first(workouts: DataFrame) -> DataFrame:
     """pos (1-based), id and start_time in snapshot order; numbered without a
     single-task window."""
-    numbered = sequence_numbers(workouts.select("id", "start_time"), NEWEST_FIRST, "pos")
+    numbered = sequence_numbers(workouts.select("id", "start_time"), newest_first_order(), "pos")
     return numbered.select("pos", "id", "start_time")
 
 
 def snapshot_rows(workouts: DataFrame) -> DataFrame:
     """pos and the 20 columns as text, NULL and NaN as '', created_at as UTC text."""
-    numbered = sequence_numbers(workouts.select(*WORKOUT_COLUMNS), NEWEST_FIRST, "pos")
+    numbered = sequence_numbers(workouts.select(*WORKOUT_COLUMNS), newest_first_order(), "pos")
     return blank_nulls(numbered.select("pos", *WORKOUT_COLUMNS)).withColumn("pos", F.col("pos").cast("long"))
 
 
