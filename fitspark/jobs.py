@@ -386,9 +386,11 @@ def sync_if_changed(spark, folder):
     )
 
 
-def write_jdbc(spark, folder):
-    from fitspark.plans.jdbc import jdbc_round_trip
-    return jdbc_round_trip(spark, _workouts(spark, folder), scratch_dir(spark, "jdbc"))
+def write_jdbc(spark, folder, url, table_name, properties=None):
+    """Append the stored workouts to a database table over JDBC (a live database is
+    needed, so this job returns nothing and is run by hand)."""
+    from fitspark.plans.jdbc import write_jdbc as write
+    write(_workouts(spark, folder), url, table_name, properties)
 
 
 # --- CSV drop folder ----------------------------------------------------------------
