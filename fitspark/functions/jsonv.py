@@ -19,6 +19,18 @@ def as_object(v) -> Column:
     return F.try_variant_get(_col(v), "$", "map<string,variant>")
 
 
+def is_object(v) -> Column:
+    """True when the value is a JSON object; False when absent, null, scalar or array.
+    Casting to an empty struct reads no member, so the test costs the same for a
+    two-key object as for a workout with a route of thousands of points."""
+    return F.try_variant_get(_col(v), "$", "struct<>").isNotNull()
+
+
+def is_array(v) -> Column:
+    """True when the value is a JSON array."""
+    return F.try_variant_get(_col(v), "$", "array<variant>").isNotNull()
+
+
 def as_array(v) -> Column:
     """The value as an array when it is a JSON array, else NULL."""
     return F.try_variant_get(_col(v), "$", "array<variant>")
@@ -30,8 +42,8 @@ def json_kind(v) -> Column:
     scalar = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(as_object(v).isNotNull(), "object")
-        .when(as_array(v).isNotNull(), "array")
+        .when(is_object(v), "object")
+        .when(is_array(v), "array")
         .when(scalar == "VOID", "null")
         .when(scalar == "STRING", "string")
         .when(scalar == "BOOLEAN", "boolean")
@@ -41,9 +53,7 @@ def json_kind(v) -> Column:
 
 def is_container(v) -> Column:
     """True when the value is a JSON object or array (absent and scalars are False)."""
-    v = _col(v)
-    s = F.schema_of_variant(v)
-    return F.coalesce(s.startswith("OBJECT") | s.startswith("ARRAY"), F.lit(False))
+    return is_object(v) | is_array(v)
 
 
 def metadata_json(element) -> Column:

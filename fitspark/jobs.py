@@ -26,6 +26,7 @@ from fitspark.operators.classify import import_counts, new_workouts as new_of
 from fitspark.operators.ingest import (
     explode_route as route_of,
     metadata_column,
+    parse_payloads,
     payload_errors as errors_of,
     quantity_columns,
     scalar_columns,
@@ -232,6 +233,15 @@ def _described(spark, folder):
     return parsed, described
 
 
+def _classified(spark, folder, *extra):
+    """Every element's outcome against the stored workouts. The slim described rows
+    are checkpointed first, so the JSON is parsed once although the classification
+    reads them twice (per-id winners and the per-element decision)."""
+    _, d = _described(spark, folder)
+    slim = d.select("payload_id", "received_at", "workout_pos", "id", "valid", *extra).checkpoint()
+    return classify_elements(slim, _workouts(spark, folder).select("id"))
+
+
 def read_payloads(spark, folder):
     return payload_source.read_payloads(_payloads(spark, folder))
 
@@ -273,9 +283,7 @@ def metadata_json(spark, folder):
 
 
 def classify_workouts(spark, folder):
-    _, d = _described(spark, folder)
-    out = classify_elements(d.select("payload_id", "received_at", "workout_pos", "id", "valid"), _workouts(spark, folder).select("id"))
-    return out.select("payload_id", "workout_pos", "id", "outcome")
+    return _classified(spark, folder).select("payload_id", "workout_pos", "id", "outcome")
 
 
 def new_workouts(spark, folder):
@@ -291,15 +299,12 @@ def first_valid_wins(spark, folder):
 
 
 def import_summary(spark, folder):
-    parsed, d = _described(spark, folder)
-    out = classify_elements(d.select("payload_id", "received_at", "workout_pos", "id", "valid"), _workouts(spark, folder).select("id"))
-    return import_counts(out, parsed.where(F.col("envelope_error").isNull()))
+    parsed = parse_payloads(_payloads(spark, folder))
+    return import_counts(_classified(spark, folder), parsed.where(F.col("envelope_error").isNull()))
 
 
 def rejection_counts(spark, folder):
-    _, d = _described(spark, folder)
-    out = classify_elements(d.select("payload_id", "received_at", "workout_pos", "id", "valid", "reason"), _workouts(spark, folder).select("id"))
-    return quality.rejection_counts(out)
+    return quality.rejection_counts(_classified(spark, folder, "reason"))
 
 
 def distinct_incoming_ids(spark, folder):

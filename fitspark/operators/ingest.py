@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitspark.functions.jsonv import as_array, as_object, field, is_container, json_kind, metadata_json
+from fitspark.functions.jsonv import as_array, as_object, field, is_container, is_object, json_kind, metadata_json
 from fitspark.schemas import POINT_FIELDS, QUANTITIES, SCALARS
 
 # Names of the validation rules, in the order they are checked.
@@ -23,6 +23,16 @@ ENVELOPE_ERRORS = ["invalid_json", "not_object", "data_not_object", "workouts_no
 ARRIVAL = ["received_at", "payload_id"]
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over the cluster's parallelism when the input came in fewer
+    partitions than that (a few files of large JSON bodies), so that parsing uses every
+    core. A well-split input, the normal case at scale, is left as it is: no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each body once and name what is wrong with its envelope, if anything.
 
@@ -32,13 +42,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     an array, null included). A missing data or workouts key is not an error.
     """
     doc = F.try_parse_json(F.col("body"))
-    parsed = payloads.select("payload_id", "received_at", "source_path", doc.alias("doc"))
+    parsed = spread(payloads, "payload_id").select("payload_id", "received_at", "source_path", doc.alias("doc"))
     data = field("doc", "data")
     workouts = F.try_variant_get(F.col("doc"), "$.data.workouts", "variant")
     error = (
         F.when(F.col("doc").isNull(), "invalid_json")
-        .when(as_object("doc").isNull(), "not_object")
-        .when(data.isNotNull() & as_object(data).isNull(), "data_not_object")
+        .when(~is_object("doc"), "not_object")
+        .when(data.isNotNull() & ~is_object(data), "data_not_object")
         .when(workouts.isNotNull() & as_array(workouts).isNull(), "workouts_not_array")
     )
     return parsed.withColumn("envelope_error", error)
@@ -47,7 +57,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 def body_ok(payloads: DataFrame) -> DataFrame:
     """payload_id and whether the body is valid JSON with an object at the top."""
     doc = F.try_parse_json(F.col("body"))
-    return payloads.select("payload_id", F.coalesce(as_object(doc).isNotNull(), F.lit(False)).alias("body_ok"))
+    return payloads.select("payload_id", is_object(doc).alias("body_ok"))
 
 
 def payload_errors(parsed: DataFrame) -> DataFrame:
@@ -74,14 +84,14 @@ def element_id(e: Column) -> Column:
     '' when the key is absent, NULL when null or when the element is not an object."""
     raw = field(e, "id")
     return (
-        F.when(as_object(e).isNull(), F.lit(None).cast("string"))
+        F.when(~is_object(e), F.lit(None).cast("string"))
         .when(raw.isNull(), F.lit(""))
         .otherwise(F.try_variant_get(e, "$.id", "string"))
     )
 
 
 def _point_broken(p: Column) -> Column:
-    broken = as_object(p).isNull()
+    broken = ~is_object(p)
     for key, _ in POINT_FIELDS:
         value = F.try_variant_get(p, f"$.{key}", "variant")
         broken = broken | value.isNull() | is_container(value)
@@ -101,7 +111,7 @@ def reject_reason(e: Column) -> Column:
     quantity_field_bad = F.lit(False)
     for key, _ in QUANTITIES:
         q = field(e, key)
-        quantity_bad = quantity_bad | (q.isNotNull() & as_object(q).isNull())
+        quantity_bad = quantity_bad | (q.isNotNull() & ~is_object(q))
         for part in ("qty", "units"):
             quantity_field_bad = quantity_field_bad | is_container(
                 F.try_variant_get(e, f"$.{key}.{part}", "variant")
@@ -111,7 +121,7 @@ def reject_reason(e: Column) -> Column:
         scalar_bad = scalar_bad | is_container(field(e, key))
     route = field(e, "route")
     points = as_array(route)
-    empty_object = F.coalesce(F.size(as_object(route)) == 0, F.lit(False))
+    empty_object = F.when(is_object(route), F.size(as_object(route)) == 0).otherwise(F.lit(False))
     empty_text = F.coalesce(F.try_variant_get(route, "$", "string") == "", F.lit(False)) & (
         json_kind(route) == "string"
     )
@@ -119,7 +129,7 @@ def reject_reason(e: Column) -> Column:
     point_bad = F.coalesce(F.exists(points, _point_broken), F.lit(False))
     no_id = F.coalesce(F.size(points) > 0, F.lit(False)) & field(e, "id").isNull()
     return (
-        F.when(as_object(e).isNull(), "not_object")
+        F.when(~is_object(e), "not_object")
         .when(quantity_bad, "quantity")
         .when(quantity_field_bad, "quantity_field")
         .when(scalar_bad, "scalar")

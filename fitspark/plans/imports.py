@@ -2,9 +2,10 @@
 
 Steps, for one batch of payloads:
 
-1. parse every body once and explode data.workouts into elements (narrow);
-2. validate each element and read its id; the parsed elements are checkpointed,
-   because several outputs reuse them and JSON parsing is the costly part;
+1. parse every body once (checkpointed: JSON parsing is the costly part) and
+   explode data.workouts into elements (narrow);
+2. validate each element and read its id; the described elements are checkpointed,
+   because several outputs reuse them;
 3. classify every element against the store (batches before this one only) and
    number the GPS points of stored workouts; the slim outcome table is checkpointed
    so that writing the store cannot change it;
@@ -108,9 +109,11 @@ class ImportRun:
     def prepare(self) -> "ImportRun":
         if self._prepared:
             return self
-        parsed, described = parse_elements(self.payloads)
-        self.parsed = parsed.drop("doc").checkpoint()
-        self.elements = described.checkpoint()
+        # Parsing is the costly step: parse once, keep the parsed documents, and
+        # build both the envelope results and the elements from that copy.
+        parsed = parse_payloads(self.payloads).checkpoint()
+        self.parsed = parsed.drop("doc")
+        self.elements = describe_elements(explode_elements(parsed)).checkpoint()
         history = self.store.workouts(before_batch=self.batch_id)
         start = self.store.route_points(before_batch=self.batch_id).agg(F.max("id")).first()[0] or 0
         self.before_total = history.count()
