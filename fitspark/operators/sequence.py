@@ -110,19 +110,19 @@ def nearest_in_time(
     Ties between an earlier and a later candidate at equal distance go to the later
     one. Probes with a NULL time, or no candidates at all, get NULL candidate columns.
     Adds ``match`` = struct(time, *payload) to every probe row.
+
+    Probes are first reduced to their distinct times (combined map-side), so a time
+    shared by a third of all probes is one row on the time line; the answers are joined
+    back to the probes on their time, a join that adaptive execution splits when one
+    time is hot.
     """
     cand = candidates.select(
         F.col(cand_time).alias("_t"), F.lit(0).alias("_kind"),
         F.struct(F.col(cand_time).alias("time"), *[F.col(c) for c in payload]).alias("_cand"),
     )
-    timed = probes.where(F.col(probe_time).isNotNull())
-    probe_cols = probes.columns
-    prb = timed.select(
-        F.col(probe_time).alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast(cand.schema["_cand"].dataType).alias("_cand"),
-        F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"),
-    )
-    timeline = cand.withColumn("_probe", F.lit(None).cast(prb.schema["_probe"].dataType)).unionByName(prb)
+    cand_type = cand.schema["_cand"].dataType
+    times = probes.where(F.col(probe_time).isNotNull()).select(F.col(probe_time).alias("_t")).distinct()
+    timeline = cand.unionByName(times.select("_t", F.lit(1).alias("_kind"), F.lit(None).cast(cand_type).alias("_cand")))
     keys = [F.col("_t"), F.col("_kind")]
     ranged = _slices(timeline, keys, slices)
     before_w = Window.partitionBy(_SLICE).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -149,8 +149,5 @@ def nearest_in_time(
         .when(gap_after <= gap_before, after)
         .otherwise(before)
     )
-    matched = probed.select(*[F.col(f"_probe.{c}").alias(c) for c in probe_cols], pick.alias("match"))
-    untimed = probes.where(F.col(probe_time).isNull()).withColumn(
-        "match", F.lit(None).cast(cand.schema["_cand"].dataType)
-    )
-    return matched.unionByName(untimed)
+    answers = probed.select(F.col("_t").alias(probe_time), pick.alias("match"))
+    return probes.join(answers, probe_time, "left").select(*probes.columns, "match")
