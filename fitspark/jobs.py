@@ -131,6 +131,10 @@ def workout_heatmap(spark, folder):
     return summaries.workout_heatmap(_workouts(spark, folder))
 
 
+def workout_streaks(spark, folder):
+    return summaries.workout_streaks(_workouts(spark, folder))
+
+
 def sheet_distance_pace(spark, folder):
     grid = sheet_grid(table(spark, folder, "sheet_rows"))
     typed = grid.select(
@@ -222,6 +226,10 @@ def duplicate_route_samples(spark, folder):
     return routes.duplicate_route_samples(_points(spark, folder))
 
 
+def route_splits(spark, folder):
+    return routes.route_splits(_points(spark, folder))
+
+
 # --- payload ingest ---------------------------------------------------------------
 
 def _payloads(spark, folder):
