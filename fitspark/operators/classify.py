@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fitspark.operators.sequence import running_sum
 
+
 def arrival_key():
     """The order in which a one-at-a-time import would meet the elements."""
     return F.struct(F.col("received_at"), F.col("payload_id"), F.col("workout_pos"))
@@ -41,9 +42,10 @@ def first_valid_wins(described: DataFrame) -> DataFrame:
 def known_ids(incoming: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Distinct incoming ids already present in the store.
 
-    The store side is filtered by the batch's distinct ids first (a semi join whose
-    small side adaptive execution can broadcast), so the full id column of a large
-    store is never shuffled.
+    The store side is filtered by the batch's distinct ids (a semi join). When those
+    ids are small enough, adaptive execution broadcasts them and the store's id column
+    is only scanned, never shuffled; a batch too large for that falls back to a
+    shuffled join of the two id columns.
     """
     batch_ids = incoming.where(F.col("id").isNotNull()).select("id").distinct()
     return stored_ids.where(F.col("id").isNotNull()).join(batch_ids, "id", "left_semi").distinct()
