@@ -265,8 +265,10 @@ def explode_workouts(spark, folder):
 
 
 def validate_workouts(spark, folder):
+    """Whether each element can be stored whole. The first rule an invalid element
+    breaks is kept as its reason in rejected_workouts and counted in rejection_counts."""
     _, d = _described(spark, folder)
-    return d.select("payload_id", "workout_pos", "valid", "reason")
+    return d.select("payload_id", "workout_pos", "valid")
 
 
 def _valid(spark, folder):
