@@ -350,8 +350,11 @@ def import_payloads(spark, folder):
 
 
 def import_report(spark, folder):
-    from fitspark.plans.report import import_report as report_of
-    return report_of(import_payloads(spark, folder))
+    from fitspark.plans.report import deliver_notifications, import_report as report_of
+    run = _import_run(spark, folder)
+    reports = report_of(run.run())
+    deliver_notifications(reports, f"{run.store.root}/outbox", run.batch_id)
+    return reports
 
 
 def stored_receipts(spark, folder):

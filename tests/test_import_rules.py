@@ -170,3 +170,28 @@ def test_route_point_ids_continue_in_arrival_order(spark):
     assert points == [(1, "p1"), (2, "p1"), (3, "p2")]
     store, _ = run_import(spark, [body({"id": "p3", "route": [POINT]})], store)
     assert max(r.id for r in store.route_points().collect()) == 4
+
+
+def test_report_text_and_delivery(spark):
+    from fitspark.plans.report import deliver_notifications, import_report
+
+    store, _ = run_import(spark, [body(SEED), json.dumps({"data": None})])
+    reports = import_report(store.import_log().drop("batch_id"))
+    rows = {r.payload_id: r for r in reports.collect()}
+    size = store.import_log().where("payload_id = 0").first().db_size_mb
+    assert rows[0].report == (
+        "\n=== Workout Import Summary ===\n"
+        "Processed: 1 workouts\n"
+        "Stored:    1 new workouts\n"
+        "Skipped:   0 duplicates\n"
+        "Total DB:  1 workouts\n"
+        f"DB Size:   {size} MB\n"
+        "Sheets:    Success\n"
+        "===========================\n"
+    )
+    assert rows[0].notification == "Processing output:\n\n" + rows[0].report
+    assert rows[1].report.startswith("Error processing workouts: ")
+    outbox = f"{store.root}/outbox"
+    assert deliver_notifications(reports, outbox, 0) == 2
+    assert deliver_notifications(reports, outbox, 0) == 2
+    assert spark.read.json(outbox).count() == 2
