@@ -55,9 +55,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def body_ok(payloads: DataFrame) -> DataFrame:
-    """payload_id and whether the body is valid JSON with an object at the top."""
+    """The payload columns other than body, and whether the body is valid JSON with an
+    object at the top."""
     doc = F.try_parse_json(F.col("body"))
-    return payloads.select("payload_id", is_object(doc).alias("body_ok"))
+    keep = [c for c in payloads.columns if c != "body"]
+    return payloads.select(*keep, is_object(doc).alias("body_ok"))
 
 
 def payload_errors(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitspark.operators.ingest import body_ok
+from fitspark.operators.ingest import body_ok, spread
 from fitspark.operators.sequence import sequence_numbers
 from fitspark.schemas import PAYLOADS
 
@@ -36,8 +36,10 @@ def read_payload_files(spark: SparkSession, folder: str, glob: str = "*.json") -
 
 def read_payloads(payloads: DataFrame) -> DataFrame:
     """payload_id, arrival_seq (1-based rank by received_at, then payload_id) and
-    whether the body is a usable JSON object."""
-    ranked = sequence_numbers(payloads, ["received_at", "payload_id"], "arrival_seq")
-    return body_ok(ranked.select("payload_id", "body")).join(
-        ranked.select("payload_id", "arrival_seq"), "payload_id"
-    ).select("payload_id", "arrival_seq", "body_ok")
+    whether the body is a usable JSON object.
+
+    Bodies are tested where they are read; only the id, arrival time and the flag
+    take part in the ordering shuffle."""
+    checked = body_ok(spread(payloads, "payload_id").select("payload_id", "received_at", "body"))
+    ranked = sequence_numbers(checked, ["received_at", "payload_id"], "arrival_seq")
+    return ranked.select("payload_id", "arrival_seq", "body_ok")

@@ -83,3 +83,16 @@ def test_metadata_fields_match_python_json(spark):
         for r in jobs.metadata_fields(spark, folder).collect()
     )
     assert got == expected
+
+
+def test_read_payloads_against_python_json(spark):
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        table = pq.read_table(f"{folder}/payloads.parquet", columns=["payload_id", "received_at", "body"]).to_pydict()
+        order = sorted(zip(table["received_at"], table["payload_id"]))
+        expected = {
+            pid: (order.index((ts, pid)) + 1, isinstance(_strict(body), dict))
+            for pid, ts, body in zip(table["payload_id"], table["received_at"], table["body"])
+        }
+        got = {r.payload_id: (r.arrival_seq, r.body_ok) for r in jobs.read_payloads(spark, folder).collect()}
+        assert got == expected
