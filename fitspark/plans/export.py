@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from fitspark.functions.text import blank_nulls
 from fitspark.operators.sequence import sequence_numbers
 from fitspark.schemas import WORKOUT_COLUMNS
+from fitspark.sources.store import leave_mark, replaceable_output
+
+# Hidden file that marks a folder as a snapshot written by this library (readers skip
+# files whose names start with '.' or '_').
+SNAPSHOT_MARK = "_fitspark_snapshot"
 
 # Newest first by the start text (code-point order, so mixed offsets are not
 # chronological; '' sorts after every non-empty text and NULL last), then by id.
@@ -39,11 +44,17 @@ def snapshot_rows(workouts: DataFrame) -> DataFrame:
 def write_snapshot(rows: DataFrame, path: str) -> int:
     """Replace the target folder with a header and the rows in ``pos`` order.
 
+    Only a folder that does not exist yet or that holds an earlier snapshot of this
+    library is replaced.
+
     The sort is a range shuffle, so part files hold consecutive runs of rows and
     their names follow the order. Returns the number of rows written.
     """
+    spark = rows.sparkSession
+    replaceable_output(spark, path, SNAPSHOT_MARK)
     ordered = rows.orderBy("pos")
     ordered.drop("pos").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    leave_mark(spark, path, SNAPSHOT_MARK)
     return rows.count()
 
 

@@ -38,6 +38,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def replaceable_output(spark: SparkSession, path: str, mark: str) -> None:
+    """Allow replacing ``path`` only when it does not exist yet, is an empty folder, or
+    holds ``mark``, the hidden file this library leaves in folders it writes whole
+    (snapshots, feeds). Any other existing path is refused, so a mistyped target never
+    loses data."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath) or fs.exists(_fs_path(spark, f"{path.rstrip('/')}/{mark}")[1]):
+        return
+    if fs.getFileStatus(hpath).isDirectory() and len(fs.listStatus(hpath)) == 0:
+        return
+    raise FileExistsError(f"{path} exists and was not written by this library; refusing to replace it")
+
+
+def leave_mark(spark: SparkSession, path: str, mark: str) -> None:
+    """Create the hidden marker file of a folder written whole by this library."""
+    fs, hpath = _fs_path(spark, f"{path.rstrip('/')}/{mark}")
+    fs.create(hpath, True).close()
+
+
 def _mkdirs(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

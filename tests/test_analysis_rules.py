@@ -161,3 +161,16 @@ def test_snapshot_replaces_target_and_reads_back_unchanged(spark):
     assert data[0][1] == tricky[0] and data[0][6] == "2.5" and data[1][1] == ""
     first_rows = {r.id: r.type for r in blank_nulls(first).collect()}
     assert first_rows["x2"] == "two\nlines" and first_rows["x3"] == "  outer spaces  "
+
+
+def test_snapshot_refuses_a_folder_it_did_not_write(spark):
+    import os
+
+    import pytest
+
+    target = scratch_dir(spark, "test-foreign").replace("file:", "", 1)
+    with open(os.path.join(target, "keep.txt"), "w") as f:
+        f.write("not a snapshot")
+    with pytest.raises(FileExistsError):
+        export_snapshot(workouts(spark, [{"id": "a"}]), target)
+    assert open(os.path.join(target, "keep.txt")).read() == "not a snapshot"
