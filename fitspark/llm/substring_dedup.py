@@ -57,6 +57,7 @@ class Parse:
         self.first = np.concatenate([[0], np.cumsum(self.lengths)])
         self.words = np.fromiter((WORDS[w] for some in words for w in some), np.uint64, int(self.first[-1]))
         self.name = mix(self.words)
+        self.bytes = np.concatenate([[0], np.cumsum(np.fromiter((len(w) for some in words for w in some), np.int64, len(self.words)))])
         self.start = np.arange(len(self.words))
         self.end = self.start + 1
         self.text = np.repeat(np.arange(len(texts)), self.lengths)
@@ -105,9 +106,10 @@ class Parse:
         return np.arange(counts.sum()) + np.repeat(self.first[:-1] - np.concatenate([[0], np.cumsum(counts)[:-1]]), counts)
 
     def anchors(self, windows: np.ndarray, window: int) -> np.ndarray:
-        """For every window, the smallest name among the symbols that it decides alone.
+        """For every window, the longest text among the symbols that it decides alone.
 
-        Equal windows have equal anchors. Names are even.
+        Equal windows have equal anchors. A long symbol seldom occurs twice by chance, as
+        "of the" does; symbols of equal length are ordered by name. Anchors are even.
         """
         for _ in range(ANCHOR_ROUNDS):
             self.name_pairs(borders=True)
@@ -117,7 +119,8 @@ class Parse:
         started = np.cumsum(np.bincount(self.low + 1, minlength=words + 2))  # symbols with low < i
         ended = np.cumsum(np.bincount(self.high, minlength=words + 2))  # symbols with high <= i
         begin, end = started[windows], ended[windows + window]
-        levels = [mix(self.name) & ~np.uint64(1)]
+        short = np.uint64(63) - np.minimum(63, self.bytes[self.end] - self.bytes[self.start]).astype(np.uint64)
+        levels = [short << np.uint64(58) | mix(self.name) >> np.uint64(6) & ~np.uint64(1)]
         while (1 << len(levels)) <= window:
             step, last = 1 << (len(levels) - 1), levels[-1]
             levels.append(np.minimum(last, np.concatenate([last[step:], np.full(min(step, len(last)), last[-1])])))
