@@ -9,6 +9,7 @@ to equal symbols, except near their borders, wherever in the corpus they occur.
 from __future__ import annotations
 
 import hashlib
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -30,12 +31,12 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordNames(dict):
-    """XXH64 of words, each computed once."""
+    """Names of words, each computed once: XXH64 with the length in the lowest six bits."""
 
     def __missing__(self, word: bytes) -> int:
         import xxhash
 
-        name = self[word] = xxhash.xxh64_intdigest(word)
+        name = self[word] = xxhash.xxh64_intdigest(word) & ~63 | min(63, len(word))
         return name
 
 
@@ -55,9 +56,9 @@ class Parse:
         words = [split_words(t) for t in texts]
         self.lengths = np.array([len(w) for w in words], np.int64)
         self.first = np.concatenate([[0], np.cumsum(self.lengths)])
-        self.words = np.fromiter((WORDS[w] for some in words for w in some), np.uint64, int(self.first[-1]))
+        self.words = np.fromiter(map(WORDS.__getitem__, chain.from_iterable(words)), np.uint64, int(self.first[-1]))
         self.name = mix(self.words)
-        self.bytes = np.concatenate([[0], np.cumsum(np.fromiter((len(w) for some in words for w in some), np.int64, len(self.words)))])
+        self.bytes = np.concatenate([[0], np.cumsum((self.words & np.uint64(63)).astype(np.int64))])
         self.start = np.arange(len(self.words))
         self.end = self.start + 1
         self.text = np.repeat(np.arange(len(texts)), self.lengths)
@@ -157,9 +158,8 @@ def _symbols(batches, window: int):
         new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
         names, _, _, owners = parse.blocks(window)
         names, owners = np.concatenate([anchors[new], names]), np.concatenate([text[new], owners])
-        pairs = np.unique(np.stack([owners.astype(np.uint64), names]), axis=1) if len(names) else np.zeros((2, 0), np.uint64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(pairs[1].view(np.int64)), pa.array(ids[pairs[0].astype(np.int64)].astype(np.int64))], ["symbol", "id"]
+            [pa.array(names.view(np.int64)), pa.array(ids[owners].astype(np.int64))], ["symbol", "id"]
         )
 
 
