@@ -6,6 +6,7 @@ import bisect
 import re
 import zlib
 from functools import lru_cache
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,34 +16,76 @@ from fitspark.llm.common import stored, text_batches
 
 RANKS_AT_A_TIME = 100_000
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
-REMEMBERED = 400_000  # pieces of text whose ids a worker remembers at a time
+MARKS = ".,;:!?"
+REMEMBERED = 800_000  # pieces of text whose ids a worker remembers at a time
 
 
 class Encoder:
     """Token ids of a text as little-endian 32-bit integers.
 
     Tokens never cross white space, so each run of other characters is encoded once and
-    remembered.
+    remembered. Nor do they join letters to marks: a word before a comma has the ids of
+    the word, then those of the comma.
     """
 
     def __init__(self, definition: str):
+        import numpy as np
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
-    def ids(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, parts: list[str]) -> list[bytes]:
         import numpy as np
 
+        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, encoded as one text and parted at word ends."""
+        import numpy as np
+
+        ids = np.frombuffer(self._encode([" ".join(words)])[0], "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(words):  # a letter whose lower case is no letter
+            return self._encode(words)
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, parts: set[str]) -> None:
+        known, whole, words, compound = self.known, set(), set(), []
+        for part in parts:
+            word = part.rstrip(MARKS)
+            if not word.isalpha():
+                whole.add(part)
+                continue
+            base = word.lower() if word.isascii() else word
+            if base not in known:
+                words.add(base)
+            if base != part:
+                marks = part[len(word) :]
+                compound.append((part, base, marks))
+                if marks and marks not in known:
+                    whole.add(marks)
+        for some, encode in ((list(words), self._encode_words), (list(whole), self._encode)):
+            for i in range(0, len(some), 10_000):
+                known.update(zip(some[i : i + 10_000], encode(some[i : i + 10_000])))
+        known[""] = b""
+        known.update((part, known[base] + known[marks]) for part, base, marks in compound)
+
+    def ids(self, texts: list[str]) -> list[bytes]:
         parts = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({p for some in parts for p in some if p not in self.known})
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for p, e in zip(some, self.tokenizer.encode_batch(some, add_special_tokens=False)):
-                self.known[p] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, some)) for some in parts]
+        flat = list(chain.from_iterable(parts))
+        found = list(map(self.known.get, flat))
+        if None in found:
+            self._learn({part for part, ids in zip(flat, found) if ids is None})
+            found = [self.known[part] if ids is None else ids for part, ids in zip(flat, found)]
+        ends = list(accumulate(map(len, parts)))
+        return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
