@@ -16,16 +16,17 @@ from fitspark.llm.common import stored, text_batches
 
 RANKS_AT_A_TIME = 100_000
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
-MARKS = ".,;:!?"
-REMEMBERED = 800_000  # pieces of text whose ids a worker remembers at a time
+# Marks that follow each other are one token, so they may not be parted.
+MARKS_IN_A_ROW = re.compile(r"[.,](?<![^\W_][.,])(?<!\s[.,])[ \n]")
+REMEMBERED = 1_500_000  # pieces of text whose ids a worker remembers at a time
 
 
 class Encoder:
     """Token ids of a text as little-endian 32-bit integers.
 
     Tokens never cross white space, so each run of other characters is encoded once and
-    remembered. Nor do they join letters to marks: a word before a comma has the ids of
-    the word, then those of the comma.
+    remembered. Nor do they join letters to marks: full stops and commas after a word are
+    parted from it first, which leaves fewer different words.
     """
 
     def __init__(self, definition: str):
@@ -55,28 +56,22 @@ class Encoder:
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, parts: set[str]) -> None:
-        known, whole, words, compound = self.known, set(), set(), []
-        for part in parts:
-            word = part.rstrip(MARKS)
-            if not word.isalpha():
-                whole.add(part)
-                continue
-            base = word.lower() if word.isascii() else word
-            if base not in known:
-                words.add(base)
-            if base != part:
-                marks = part[len(word) :]
-                compound.append((part, base, marks))
-                if marks and marks not in known:
-                    whole.add(marks)
-        for some, encode in ((list(words), self._encode_words), (list(whole), self._encode)):
+        words = [p for p in parts if p.isalpha()]
+        other = [p for p in parts if not p.isalpha()]
+        for some, encode in ((words, self._encode_words), (other, self._encode)):
             for i in range(0, len(some), 10_000):
-                known.update(zip(some[i : i + 10_000], encode(some[i : i + 10_000])))
-        known[""] = b""
-        known.update((part, known[base] + known[marks]) for part, base, marks in compound)
+                self.known.update(zip(some[i : i + 10_000], encode(some[i : i + 10_000])))
+
+    def _parts(self, text: str) -> list[str]:
+        if SEPARATORS.search(text):
+            return [text]
+        if not MARKS_IN_A_ROW.search(text):
+            for mark in ".,":
+                text = text.replace(f"{mark} ", f" {mark} ").replace(f"{mark}\n", f" {mark}\n")
+        return text.split()
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        parts = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
+        parts = list(map(self._parts, texts))
         if len(self.known) > REMEMBERED:
             self.known.clear()
         flat = list(chain.from_iterable(parts))
