@@ -10,14 +10,17 @@ from fitspark.llm.common import stored
 OTHER = "other"
 
 
+def _count(text: Column, *characters: str) -> Column:
+    """How often the given ASCII characters occur; byte lengths cost no pass over the text."""
+    return sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit(""))) for c in characters), F.lit(0))
+
+
 def topic(text: Column) -> Column:
-    """A coarse subject class from the form of the text: tables, code, figures or prose."""
-    length = F.greatest(F.length(text), F.lit(1))
-    share = lambda characters: (length - F.length(F.translate(text, characters, ""))) / length
+    """A coarse subject class from the form of the text: tables, code or prose."""
+    length = F.greatest(F.octet_length(text), F.lit(1))
     return (
-        F.when(share("|\t") > 0.02, "table")
-        .when(share("{}();=<>") > 0.03, "code")
-        .when(share("0123456789") > 0.1, "figures")
+        F.when(_count(text, "|", "\t") / length > 0.02, "table")
+        .when(_count(text, "{", ";") / length > 0.01, "code")
         .otherwise("prose")
     )
 
@@ -63,7 +66,7 @@ def mix(
     A document is kept with a probability in proportion to the factor of its cell; the
     largest factor keeps all its documents, which makes the sample as large as the
     targets allow. The draw is a hash of id and text: it is the same on every run, and
-    repeated rows share their fate. Null and empty texts have no weight and are dropped.
+    repeated rows share their fate. Words are counted by the spaces and line ends. Null and empty texts have no weight and are dropped.
 
     Returns the columns of ``docs`` plus ``keep_probability``.
     """
@@ -76,7 +79,7 @@ def mix(
     names = [f"__class{i}" for i in range(len(classes))]
     weighed = docs.select("*", *[c.alias(n) for c, n in zip(classes, names)])
     cells = stored(
-        weighed.where(text.isNotNull()).groupBy(*names).agg(F.sum(F.regexp_count(text, F.lit(r"\S+"))).alias("words")),
+        weighed.where(text.isNotNull()).groupBy(*names).agg(F.sum(_count(text, " ", "\n") + 1).alias("words")),
         "cells",
     )
     words = {tuple(r[:-1]): float(r["words"]) for r in cells.collect()}
