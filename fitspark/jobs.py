@@ -34,7 +34,7 @@ from fitspark.operators.ingest import (
 from fitspark.plans.export import snapshot_rows, workouts_newest_first as newest_first, write_snapshot
 from fitspark.plans.imports import ImportRun, classify_batch, parse_elements
 from fitspark.schemas import CSV_FILES, PAYLOADS, WORKOUT_COLUMNS, WORKOUTS
-from fitspark.session import configure, scratch_dir
+from fitspark.session import checkpoint, configure, scratch_dir
 from fitspark.sources import payloads as payload_source
 from fitspark.sources.csv_folder import (
     csv_rejected_rows as csv_rejected_of,
@@ -145,6 +145,18 @@ def sheet_distance_pace(spark, folder):
     return kept.select("row_num", "id", "start_ts", "distance_qty", pace_of("duration", "distance_qty").alias("pace"))
 
 
+def monthly_totals(spark, folder):
+    return summaries.monthly_totals(_workouts(spark, folder))
+
+
+def pace_by_distance_band(spark, folder):
+    return summaries.pace_by_distance_band(_workouts(spark, folder))
+
+
+def training_load(spark, folder):
+    return summaries.training_load(_workouts(spark, folder))
+
+
 def run_dashboard_feed(spark, folder):
     from fitspark.plans.dashboard import write_feed
     return write_feed(_series(spark, folder), scratch_dir(spark, "dashboard"))
@@ -233,7 +245,10 @@ def route_splits(spark, folder):
 # --- payload ingest ---------------------------------------------------------------
 
 def _payloads(spark, folder):
-    return table(spark, folder, "payloads").select(*PAYLOADS.fieldNames())
+    """The payloads, dealt out to all cores: a few files of large JSON bodies would
+    otherwise be parsed by as few tasks."""
+    rows = table(spark, folder, "payloads").select(*PAYLOADS.fieldNames())
+    return rows.repartition(spark.sparkContext.defaultParallelism, "payload_id")
 
 
 def _described(spark, folder):
@@ -324,6 +339,7 @@ def distinct_incoming_ids(spark, folder):
 
 def number_route_points(spark, folder):
     _, d = _described(spark, folder)
+    d = checkpoint(d)  # read three times below
     start = _points(spark, folder).agg(F.max("id")).first()[0] or 0
     outcomes = classify_batch(d, _workouts(spark, folder), int(start)).where(F.col("outcome") == "stored")
     stored = d.join(outcomes.select("payload_id", "workout_pos", "point_offset"), ["payload_id", "workout_pos"])
@@ -449,13 +465,13 @@ def _csv_store(spark, folder):
 def import_csv_folder(spark, folder, now=DEFAULT_NOW):
     from fitspark.plans.csv_import import import_csv_folder as load
     store = _csv_store(spark, folder)
-    return load(spark, table(spark, folder, "csv_files"), table(spark, folder, "csv_rows"), store, store.next_batch_id(), now)
+    return load(spark, table(spark, folder, "csv_files"), table(spark, folder, "csv_rows"), store, None, now)
 
 
 def processed_files_ledger(spark, folder, now=DEFAULT_NOW):
     from fitspark.plans.csv_import import import_csv_folder as load, processed_files_ledger as ledger_of
     store = _csv_store(spark, folder)
-    batch = store.next_batch_id()
+    batch = store.claim_batch("ledger-load")
     load(spark, table(spark, folder, "csv_files"), table(spark, folder, "csv_rows"), store, batch, now)
     return ledger_of(store, batch)
 

@@ -54,15 +54,23 @@ def known_ids(incoming: DataFrame, stored_ids: DataFrame) -> DataFrame:
 def classify(described: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Add ``outcome`` ('stored', 'duplicate' or 'rejected') to every element."""
     slim = described.select("payload_id", "received_at", "workout_pos", "id", "valid")
-    known = known_ids(slim, stored_ids).withColumn("known", F.lit(True))
     winners = (
         slim.where(F.col("valid") & F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.min(arrival_key()).alias("first"))
     )
+    nothing = F.lit(None).cast(winners.schema["first"].dataType).alias("first")
+    # One row per id, so that elements are joined once, in a join that adaptive execution
+    # splits for a hot id. NULL ids have nothing to look up and stay out of it.
+    ids = (
+        known_ids(slim, stored_ids).select("id", F.lit(True).alias("known"), nothing)
+        .unionByName(winners.withColumn("known", F.lit(None).cast("boolean")))
+        .groupBy("id").agg(F.max("known").alias("known"), F.max("first").alias("first"))
+    )
+    without_id = slim.where(F.col("id").isNull()).select("*", F.lit(None).cast("boolean").alias("known"), nothing)
     decided = (
-        slim.join(known, "id", "left")
-        .join(winners, "id", "left")
+        slim.where(F.col("id").isNotNull()).join(ids, "id", "left")
+        .unionByName(without_id)
         .withColumn(
             "outcome",
             F.when(F.col("id").isNotNull() & F.col("known").isNotNull(), "duplicate")

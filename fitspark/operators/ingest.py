@@ -23,16 +23,6 @@ ENVELOPE_ERRORS = ["invalid_json", "not_object", "data_not_object", "workouts_no
 ARRIVAL = ["received_at", "payload_id"]
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread rows over the cluster's parallelism when the input came in fewer
-    partitions than that (a few files of large JSON bodies), so that parsing uses every
-    core. A well-split input, the normal case at scale, is left as it is: no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse each body once and name what is wrong with its envelope, if anything.
 
@@ -41,8 +31,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     and not an object, null included) or 'workouts_not_array' (workouts present and not
     an array, null included). A missing data or workouts key is not an error.
     """
-    doc = F.try_parse_json(F.col("body"))
-    parsed = spread(payloads, "payload_id").select("payload_id", "received_at", "source_path", doc.alias("doc"))
+    # The generator keeps the optimizer from repeating the parse in later filters.
+    doc = F.explode(F.array(F.try_parse_json(F.col("body"))))
+    parsed = payloads.select("payload_id", "received_at", "source_path", doc.alias("doc"))
     data = field("doc", "data")
     workouts = F.try_variant_get(F.col("doc"), "$.data.workouts", "variant")
     error = (

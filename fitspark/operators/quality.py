@@ -17,7 +17,7 @@ def rejection_counts(classified: DataFrame) -> DataFrame:
     )
 
 
-def distinct_incoming_ids(described: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_incoming_ids(described: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct non-NULL ids among object elements ('' counts), and the
     exact number of object elements. HyperLogLog++ keeps the state per task bounded."""
     objects = described.where(F.col("element_type") == "object")

@@ -41,7 +41,7 @@ def filter_trailing_months(df: DataFrame, as_of=DEFAULT_AS_OF, months: int = 12)
 
 def filter_min_distance(df: DataFrame, min_qty: float = 1.0, column: str = "distance_qty") -> DataFrame:
     """Rows whose distance is strictly above ``min_qty``; NULL and NaN are dropped."""
-    return df.where(F.nanvl(F.col(column), F.lit(None).cast("double")) > F.lit(float(min_qty)))
+    return df.where((F.col(column) > F.lit(float(min_qty))) & ~F.isnan(column))
 
 
 def distance_pace_series(

@@ -6,6 +6,9 @@ running value inside each slice, and add a carry from the earlier slices. The ca
 table has one row per slice (its size is bounded by the slice count, never by the
 data), so broadcasting it is safe. A single key that holds a third of all rows is
 split across slices like any other range of the ordering.
+
+Range borders come from a sample that each execution draws anew, so the sliced rows are
+checkpointed before the rows and their carry are read from them.
 """
 
 from __future__ import annotations
@@ -13,13 +16,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitspark.session import checkpoint
+
 _SLICE = "_slice"
 
 
 def _slices(df: DataFrame, order: list[Column], n: int | None) -> DataFrame:
     if n is None:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(max(int(n), 1), *order).withColumn(_SLICE, F.spark_partition_id())
+    return checkpoint(df.repartitionByRange(max(int(n), 1), *order).withColumn(_SLICE, F.spark_partition_id()))
 
 
 def _sort_keys(order) -> list[Column]:

@@ -6,7 +6,7 @@ Steps, for one batch of payloads:
    explode data.workouts into elements (narrow);
 2. validate each element and read its id; the described elements are checkpointed,
    because several outputs reuse them;
-3. classify every element against the store (batches before this one only) and
+3. classify every element against the store (without what this batch wrote) and
    number the GPS points of stored workouts; the slim outcome table is checkpointed
    so that writing the store cannot change it;
 4. write route_points, then workouts, then the rejected elements, each into this
@@ -14,7 +14,7 @@ Steps, for one batch of payloads:
 5. export the snapshot when anything was stored, then write the import log.
 
 Running the same batch again after a stop anywhere in step 4 or 5 classifies the
-same way (earlier batches only) and overwrites the same partitions, so the store ends
+same way (its own rows do not count as stored) and overwrites the same partitions, so the store ends
 up as if the batch ran once.
 """
 
@@ -85,6 +85,14 @@ def receipts(elements: DataFrame) -> DataFrame:
     return elements.select("payload_id", "workout_pos", *receipt_columns())
 
 
+def payload_set(payloads: DataFrame) -> str:
+    """A name for this set of payloads, whatever their order or partitions."""
+    row = payloads.agg(
+        F.count("*").alias("n"), F.expr("bit_xor(xxhash64(payload_id, received_at, source_path))").alias("ids")
+    ).first()
+    return f"payloads-{row['n']}-{(row['ids'] or 0) & (1 << 64) - 1:016x}"
+
+
 class ImportRun:
     """One batch import against a store. Build it, then call ``run()``."""
 
@@ -100,11 +108,14 @@ class ImportRun:
         configure(spark)
         self.spark = spark
         self.store = store
-        self.batch_id = store.next_batch_id() if batch_id is None else int(batch_id)
+        # Without a given id, the same payloads always are the same batch.
+        self.batch_id = store.claim_batch(payload_set(payloads)) if batch_id is None else int(batch_id)
+        self.imported_before = batch_id is None and store.has_log(self.batch_id)
         self.now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         self.snapshot_path = snapshot_path
         self.payloads = payloads
         self._prepared = False
+        self._classified: DataFrame | None = None
 
     def prepare(self) -> "ImportRun":
         if self._prepared:
@@ -114,19 +125,27 @@ class ImportRun:
         parsed = parse_payloads(self.payloads).checkpoint()
         self.parsed = parsed.drop("doc")
         self.elements = describe_elements(explode_elements(parsed)).checkpoint()
-        history = self.store.workouts(before_batch=self.batch_id)
-        start = self.store.route_points(before_batch=self.batch_id).agg(F.max("id")).first()[0] or 0
+        history = self.store.workouts(without_batch=None if self.imported_before else self.batch_id)
+        start = self.store.route_points(without_batch=self.batch_id).agg(F.max("id")).first()[0] or 0
         self.before_total = history.count()
-        self.outcomes = classify_batch(self.elements, history, int(start)).checkpoint()
+        outcomes = classify_batch(self.elements, history, int(start))
+        if self.imported_before:  # workouts without an id are in the store, too
+            again = F.when(F.col("outcome") == "stored", "duplicate").otherwise(F.col("outcome"))
+            outcomes = outcomes.withColumn("outcome", again)
+        self.outcomes = outcomes.checkpoint()
         self._prepared = True
         return self
 
     def classified(self) -> DataFrame:
-        """Every element with its outcome, reason and (for stored ones) point offset."""
+        """Every element with its outcome, reason and (for stored ones) point offset.
+
+        Joined and checkpointed once; all tables are written from it."""
         self.prepare()
-        return self.elements.join(
-            self.outcomes.select("payload_id", "workout_pos", "outcome", "point_offset"), ["payload_id", "workout_pos"]
-        )
+        if self._classified is None:
+            self._classified = self.elements.join(
+                self.outcomes.select("payload_id", "workout_pos", "outcome", "point_offset"), ["payload_id", "workout_pos"]
+            ).checkpoint()
+        return self._classified
 
     def stored_elements(self) -> DataFrame:
         return self.classified().where(F.col("outcome") == "stored")
@@ -177,9 +196,13 @@ class ImportRun:
         """Write the batch and return its import log as written.
 
         ``stop_after`` names a table after whose write the run stops, as a crash
-        would; the next run of the same batch completes it.
+        would; the next run of the same batch completes it. A set of payloads that
+        was imported before, without a given batch id, changes no table: the log returned
+        reports its workouts as duplicates.
         """
         self.prepare()
+        if self.imported_before:
+            return self.import_log("Not attempted", self.store.size_mb())
         writes = {
             "route_points": lambda: self.point_rows().select(*ROUTE_POINT_COLUMNS),
             "workouts": lambda: self.workout_rows().select(*WORKOUT_COLUMNS),

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results:
 #  - instants are rendered and truncated in UTC (dates of runs, week starts, hours);
@@ -57,6 +56,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and go on from there.
+
+    Later reads see exactly these rows in these partitions, and a lost executor costs a
+    re-read only.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        scratch_dir(df.sparkSession, "checkpoints")
+    return df.checkpoint()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitspark.operators.ingest import body_ok, spread
+from fitspark.operators.ingest import body_ok
 from fitspark.operators.sequence import sequence_numbers
 from fitspark.schemas import PAYLOADS
 
@@ -40,6 +40,6 @@ def read_payloads(payloads: DataFrame) -> DataFrame:
 
     Bodies are tested where they are read; only the id, arrival time and the flag
     take part in the ordering shuffle."""
-    checked = body_ok(spread(payloads, "payload_id").select("payload_id", "received_at", "body"))
+    checked = body_ok(payloads.select("payload_id", "received_at", "body"))
     ranked = sequence_numbers(checked, ["received_at", "payload_id"], "arrival_seq")
     return ranked.select("payload_id", "arrival_seq", "body_ok")

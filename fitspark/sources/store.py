@@ -12,7 +12,8 @@ Layout under one root folder, every table partitioned by ``batch_id``:
 A store may also sit on top of read-only history tables (``base_workouts``,
 ``base_route_points``) that were loaded before it existed; they count as stored rows
 older than every batch. A batch writes only its own partition and overwrites it when
-it runs again, so a replay after a stop leaves each table as if it ran once.
+it runs again, so a replay after a stop leaves each table as if it ran once. Writers
+claim their batch ids, so several can share a store.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from fitspark.schemas import IMPORT_LOG, PROCESSED_FILES, ROUTE_POINT_COLUMNS, R
 
 TABLES = {"workouts": WORKOUTS, "route_points": ROUTE_POINTS}
 LEDGER = {"processed_files": PROCESSED_FILES}
+CLAIMS = "batch_claims"  # one empty file per batch id taken
+OWNERS = "batch_owners"  # one empty file per owner, named owner=batch id
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -81,6 +84,12 @@ class WorkoutStore:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._base_files = [
+            file
+            for base in (base_workouts, base_route_points)
+            if base is not None
+            for file in ([base] if isinstance(base, str) else base.inputFiles())
+        ]
         self._base = {
             "workouts": self._as_frame(base_workouts, WORKOUTS),
             "route_points": self._as_frame(base_route_points, ROUTE_POINTS),
@@ -115,24 +124,24 @@ class WorkoutStore:
             return self.spark.createDataFrame([], _with_batch(schema))
         return self.spark.read.schema(_with_batch(schema)).option("basePath", path).parquet(path)
 
-    def table(self, table: str, before_batch: int | None = None) -> DataFrame:
-        """All stored rows of a table (base history first), optionally only those of
-        batches before ``before_batch``; the table's own columns only."""
+    def table(self, table: str, without_batch: int | None = None) -> DataFrame:
+        """All stored rows of a table (base history first), optionally without those of
+        one batch; the table's own columns only."""
         schema = {**TABLES, **LEDGER}[table]
         batches = self._batches(table, schema)
-        if before_batch is not None:
-            batches = batches.where(F.col("batch_id") < before_batch)
+        if without_batch is not None:
+            batches = batches.where(F.col("batch_id") != without_batch)
         rows = batches.select(*schema.fieldNames())
         base = self._base.get(table)
         if base is not None:
             rows = base.select(*schema.fieldNames()).unionByName(rows)
         return rows
 
-    def workouts(self, before_batch: int | None = None) -> DataFrame:
-        return self.table("workouts", before_batch).select(*WORKOUT_COLUMNS)
+    def workouts(self, without_batch: int | None = None) -> DataFrame:
+        return self.table("workouts", without_batch).select(*WORKOUT_COLUMNS)
 
-    def route_points(self, before_batch: int | None = None) -> DataFrame:
-        return self.table("route_points", before_batch).select(*ROUTE_POINT_COLUMNS)
+    def route_points(self, without_batch: int | None = None) -> DataFrame:
+        return self.table("route_points", without_batch).select(*ROUTE_POINT_COLUMNS)
 
     def processed_files(self) -> DataFrame:
         """The processed-files ledger: earlier entries plus those of every CSV load."""
@@ -158,20 +167,46 @@ class WorkoutStore:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         highest = -1
-        for table in ("workouts", "route_points", "import_log", "rejected", "processed_files", "csv_rejected"):
+        for table in ("workouts", "route_points", "import_log", "rejected", "processed_files", "csv_rejected", CLAIMS):
             path = jvm.org.apache.hadoop.fs.Path(self.path(table))
             fs = path.getFileSystem(conf)
             if not fs.exists(path):
                 continue
             for status in fs.listStatus(path):
                 name = status.getPath().getName()
-                if status.isDirectory() and name.startswith("batch_id="):
+                if name.startswith("batch_id="):
                     highest = max(highest, int(name.split("=", 1)[1]))
         return highest + 1
 
+    def claim_batch(self, owner: str) -> int:
+        """The batch id that belongs to ``owner``, the same on every call.
+
+        An owner is one unit of work, such as a micro-batch of one stream or the import
+        of one set of payloads. The first call takes an id that no other writer has: the
+        file that claims it can be created only once.
+        """
+        fs, owners = _fs_path(self.spark, self.path(OWNERS))
+        fs.mkdirs(owners)
+        for status in fs.listStatus(owners):
+            name, _, batch = status.getPath().getName().rpartition("=")
+            if name == owner:
+                return int(batch)
+        _mkdirs(self.spark, self.path(CLAIMS))
+        while True:
+            batch = self.next_batch_id()
+            if fs.createNewFile(_fs_path(self.spark, f"{self.path(CLAIMS)}/batch_id={batch}")[1]):
+                fs.createNewFile(_fs_path(self.spark, f"{self.path(OWNERS)}/{owner}={batch}")[1])
+                return batch
+
+    def has_log(self, batch_id: int) -> bool:
+        """Whether the payload import of this batch ran to its end."""
+        return _exists(self.spark, f"{self.path('import_log')}/batch_id={int(batch_id)}/_SUCCESS")
+
     def size_mb(self) -> float:
-        """On-disk size of the stored tables in MB (bytes / 1024**2, 2 places); 0 on error."""
-        return storage_size_mb(self.spark, [self.path(t) for t in TABLES if _exists(self.spark, self.path(t))])
+        """On-disk size of workouts and route_points in MB, earlier history included
+        (bytes / 1024**2, 2 places); 0 on error."""
+        own = [self.path(t) for t in TABLES if _exists(self.spark, self.path(t))]
+        return storage_size_mb(self.spark, self._base_files + own)
 
 
 def storage_size_mb(spark: SparkSession, paths: list[str]) -> float:
