@@ -18,7 +18,7 @@ RANKS_AT_A_TIME = 100_000
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
 # Marks that follow each other are one token, so they may not be parted.
 MARKS_IN_A_ROW = re.compile(r"[.,](?<![^\W_][.,])(?<!\s[.,])[ \n]")
-REMEMBERED = 1_200_000  # pieces of text whose ids a worker remembers at a time
+REMEMBERED = 900_000  # pieces of text whose ids a worker remembers, and as many from before
 
 
 class Encoder:
@@ -35,6 +35,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        self.lower = '"Lowercase"' in definition
         self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
@@ -56,6 +58,9 @@ class Encoder:
         return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def _learn(self, parts: set[str]) -> None:
+        kept = {p: self.before[p] for p in parts if p in self.before}
+        self.known.update(kept)
+        parts = parts.difference(kept)
         words = [p for p in parts if p.isalpha()]
         other = [p for p in parts if not p.isalpha()]
         for some, encode in ((words, self._encode_words), (other, self._encode)):
@@ -65,6 +70,8 @@ class Encoder:
     def _parts(self, text: str) -> list[str]:
         if SEPARATORS.search(text):
             return [text]
+        if self.lower and "\u03a3" not in text and "<|" not in text:
+            text = text.lower()  # not for sigma, whose lower case depends on its place
         if not MARKS_IN_A_ROW.search(text):
             for mark in ".,":
                 text = text.replace(f"{mark} ", f" {mark} ").replace(f"{mark}\n", f" {mark}\n")
@@ -73,12 +80,13 @@ class Encoder:
     def ids(self, texts: list[str]) -> list[bytes]:
         parts = list(map(self._parts, texts))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.before, self.known = self.known, {}
         flat = list(chain.from_iterable(parts))
         found = list(map(self.known.get, flat))
-        if None in found:
-            self._learn({part for part, ids in zip(flat, found) if ids is None})
-            found = [self.known[part] if ids is None else ids for part, ids in zip(flat, found)]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn({flat[i] for i in new})
+        for i in new:
+            found[i] = self.known[flat[i]]
         ends = list(accumulate(map(len, parts)))
         return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]
 
