@@ -14,7 +14,6 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fitspark.llm.common import join_by_size, stored, text_batches
 
@@ -243,6 +242,16 @@ def _kept(batches, window: int, at: int, with_text: bool):
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
 
 
+def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that several documents hold, with the smallest id of each.
+
+    Aggregated before the exchange, so that a passage in a third of all documents costs
+    one row per task and not one task.
+    """
+    found = rows.groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    return stored(found.where("first < last").select(key, "first"), f"shared_{key}s")
+
+
 def dedup_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13, with_text: bool = True
 ) -> DataFrame:
@@ -278,18 +287,25 @@ def dedup_passages(
         "id", F.hash("text").alias("crc"), "text", F.coalesce(F.col("id") > F.col("first"), F.lit(False)).alias("copy")
     )
     compared = texts.where("id is not null and text is not null and not copy")
-    by_symbol = Window.partitionBy("symbol")
+    symbols = stored(
+        compared.select("id", "text").mapInArrow(lambda b: _symbols(b, window), "symbol long, id long"), "symbols"
+    )
     shared = (
-        compared.select("id", "text").mapInArrow(lambda b: _symbols(b, window), "symbol long, id long")
-        .select("symbol", "id", F.min("id").over(by_symbol).alias("first"), F.max("id").over(by_symbol).alias("last"))
-        .where("first < last and (symbol & 1 = 0 or first < id)")
+        join_by_size(symbols, _held_by_several(symbols, "symbol"), "symbol", "inner")
+        .where("symbol & 1 = 0 or first < id")
         .groupBy("id").agg(F.collect_list("symbol").alias("shared"))
     )
-    spans = compared.join(shared, "id").select("id", "crc", "text", "shared").mapInArrow(
-        lambda b: _repeats(b, window), "key long, id long, crc int, start int, length int, certain boolean"
+    spans = stored(
+        compared.join(shared, "id").select("id", "crc", "text", "shared").mapInArrow(
+            lambda b: _repeats(b, window), "key long, id long, crc int, start int, length int, certain boolean"
+        ),
+        "spans",
     )
+    undecided = spans.where("not certain")
+    repeated = join_by_size(undecided, _held_by_several(undecided, "key"), "key", "inner").where("first < id")
+    place = ["id", "crc", "start", "length"]
     removed = stored(
-        spans.withColumn("first", F.min("id").over(Window.partitionBy("key"))).where("certain or first < id")
+        spans.where("certain").select(place).unionAll(repeated.select(place))
         .groupBy("id", "crc").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
         .mapInArrow(_merged, "id long, crc int, gone array<int>"),
         "removed_spans",
