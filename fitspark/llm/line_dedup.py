@@ -91,17 +91,25 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         ))
         .select("me", F.explode("keys").alias("k")).select("me", "k.key", "k.at")
     )
+    variants = stored(variants, "variants")
+    shared = stored(
+        variants.groupBy("key").agg(F.min("me.hash").alias("a"), F.max("me.hash").alias("b")).where("a <> b").select("key"),
+        "shared_variants",
+    )
+    variants = join_by_size(variants, shared, "key", "left_semi")
     # Equal variants join through the earliest line of each kind, never pair by pair:
     # lines without the same word differ by one replacement, and a whole line differs
-    # from a line without a word by one insertion.
-    same_key = Window.partitionBy("key")
-    found = variants.select(
-        "me",
-        F.min("me").over(Window.partitionBy("key", "at")).alias("replaced"),
-        F.when(F.col("at") < 0, F.min(F.when(F.col("at") >= 0, F.col("me"))).over(same_key))
-        .otherwise(F.min(F.when(F.col("at") < 0, F.col("me"))).over(same_key)).alias("inserted"),
+    # from a line without a word by one insertion. The earliest lines are aggregated
+    # before they are exchanged, so a pattern that fills a third of the corpus is spread.
+    same_place = stored(variants.groupBy("key", "at").agg(F.min("me").alias("earlier")), "earliest_without_word")
+    other_kind = stored(
+        same_place.groupBy("key", (F.col("at") >= 0).alias("whole")).agg(F.min("earlier").alias("earlier")),
+        "earliest_of_kind",
     )
-    pairs = found.select("me", F.explode(F.array("replaced", "inserted")).alias("earlier")).where("earlier < me")
+    pairs = join_by_size(variants, same_place, ["key", "at"], "inner", "3").select("me", "earlier").unionAll(
+        join_by_size(variants.withColumn("whole", F.col("at") < 0), other_kind, ["key", "whole"], "inner", "3")
+        .select("me", "earlier")
+    ).where("earlier < me")
     pairs = pairs.select(F.col("me.hash").alias("hash"), F.col("earlier.hash").alias("earlier")).distinct()
     mine = lines.select("hash", "first", F.col("words").alias("a"))
     theirs = lines.select(F.col("hash").alias("earlier"), F.col("words").alias("b"))
