@@ -18,7 +18,7 @@ RANKS_AT_A_TIME = 100_000
 SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
 # Marks that follow each other are one token, so they may not be parted.
 MARKS_IN_A_ROW = re.compile(r"[.,](?<![^\W_][.,])(?<!\s[.,])[ \n]")
-REMEMBERED = 500_000  # pieces of text whose ids a worker remembers, and as many from before
+REMEMBERED = 300_000  # pieces of text whose ids a worker remembers, and as many from before
 
 
 class Encoder:
