@@ -71,14 +71,14 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     # The hash of a line is the exclusive or of its words' hashes at their positions, so
     # running values give the hash of the line without any one of its words.
-    words = lines.select("hash", F.struct("first.id", "first.line", "hash").alias("me"), F.posexplode("words").alias("i", "word"))
+    words = lines.select("hash", F.posexplode("words").alias("i", "word"))
     line = Window.partitionBy("hash")
     upto = line.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     variants = (
         words.withColumn("here", F.xxhash64("word", "i"))
         .withColumn("moved", F.xxhash64("word", F.col("i") - 1))
         .select(
-            "me", "i", "here",
+            "hash", "i", "here",
             F.expr("bit_xor(here)").over(upto).alias("before"),
             F.expr("bit_xor(moved)").over(upto).alias("gone"),
             F.expr("bit_xor(here)").over(line).alias("whole"),
@@ -89,14 +89,17 @@ def _near_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
             "if(i = 0, array(struct(without as key, i as at), struct(whole as key, -1 as at)),"
             " array(struct(without as key, i as at)))"
         ))
-        .select("me", F.explode("keys").alias("k")).select("me", "k.key", "k.at")
+        .select("hash", F.explode("keys").alias("k")).select("hash", "k.key", "k.at")
     )
     variants = stored(variants, "variants")
     shared = stored(
-        variants.groupBy("key").agg(F.min("me.hash").alias("a"), F.max("me.hash").alias("b")).where("a <> b").select("key"),
+        variants.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key"),
         "shared_variants",
     )
-    variants = join_by_size(variants, shared, "key", "left_semi")
+    places_of = lines.select("hash", F.struct("first.id", "first.line", "hash").alias("me"))
+    variants = stored(
+        join_by_size(variants, shared, "key", "left_semi").join(places_of, "hash").select("me", "key", "at"), "shared_lines"
+    )
     # Equal variants join through the earliest line of each kind, never pair by pair:
     # lines without the same word differ by one replacement, and a whole line differs
     # from a line without a word by one insertion. The earliest lines are aggregated
