@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import os
 import re
 import zlib
 from functools import lru_cache
@@ -33,6 +34,8 @@ class Encoder:
         import numpy as np
         from tokenizers import Tokenizer
 
+        # Spark runs a task per core; more threads in each would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
