@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitspark.llm import language_id, line_dedup, mixing, packing, simhash
 from fitspark.llm.common import join_by_size, stored, table
-from fitspark.llm.jobs import TARGETS, tokenizer_path
+from fitspark.llm.jobs import LIMITS, tokenizer_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +34,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample the documents to the target shares of sources, languages and topics."""
-    return mixing.mix(docs, TARGETS).select(docs.columns)
+    """Sample the documents so that no source exceeds its share of the training mix."""
+    return mixing.mix(docs, mixing.limited(docs, LIMITS)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

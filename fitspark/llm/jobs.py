@@ -21,13 +21,9 @@ from fitspark.llm import (
 )
 from fitspark.llm.common import table
 
-# Shares of words wanted in the training mix. One source holds over a third of the
-# corpus; the mix holds it to a quarter.
-TARGETS = {
-    "source": {"src0": 0.25, mixing.OTHER: 0.75},
-    "lang": {"en": 0.58, "de": 0.14, "fr": 0.15, "es": 0.13},
-    "topic": {"prose": 0.97, mixing.OTHER: 0.03},
-}
+# The largest share of words that one value may have in the training mix. Languages and
+# topics have no limit: their documents are kept at the rate of their source.
+LIMITS = {"source": 0.25}
 
 
 def tokenizer_path() -> str:
@@ -94,8 +90,9 @@ def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents drawn for a training mix with the shares in ``TARGETS``."""
-    return mixing.mix(table(spark, folder, "documents"), TARGETS)
+    """The documents drawn for a training mix within the shares in ``LIMITS``."""
+    docs = table(spark, folder, "documents")
+    return mixing.mix(docs, mixing.limited(docs, LIMITS))
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

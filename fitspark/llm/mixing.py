@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ def _count(text: Column, *characters: str) -> Column:
     return sum((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(c), F.lit(""))) for c in characters), F.lit(0))
 
 
+def _words(text: Column) -> Column:
+    return _count(text, " ", "\n") + 1
+
+
 def topic(text: Column) -> Column:
     """A coarse subject class from the form of the text: tables, code or prose."""
     length = F.greatest(F.octet_length(text), F.lit(1))
@@ -51,6 +57,45 @@ def rake(cells: dict[tuple, float], targets: list[dict[str, float]], rounds: int
     return {cell: fitted.get(cell, 0.0) / weight if weight else 0.0 for cell, weight in cells.items()}
 
 
+def hold(weights: dict[str, float], total: float, limit: float) -> dict[str, float]:
+    """Target shares that hold every class to ``limit`` and lower no other class.
+
+    ``weights`` has the heaviest classes, at least ``1 / limit`` of them if there are so
+    many; ``total`` is the weight of all. Where the classes are too few to hold them all
+    to the limit, none is lowered.
+    """
+    held: dict[str, float] = {}
+    rest = total
+    for name, weight in sorted(weights.items(), key=lambda x: (-x[1], x[0])):
+        if weight * (1 - len(held) * limit) <= limit * rest:
+            break
+        held[name] = limit
+        rest -= weight
+    if rest <= 0:
+        return {OTHER: 1.0}
+    return {**held, OTHER: 1 - len(held) * limit}
+
+
+def limited(docs: DataFrame, limits: dict[str, float], text_col: str = "text") -> dict[str, dict[str, float]]:
+    """Targets for ``mix`` from the shares that the corpus has.
+
+    ``limits`` maps a column to the largest share of words that one of its values may
+    have in the mix. Values above it are lowered to it; all others keep their documents
+    and their shares among each other. Rows without a value are never lowered.
+    """
+    text = F.col(text_col).cast("string")
+    targets = {}
+    for column, limit in limits.items():
+        value = topic(text) if column == "topic" and column not in docs.columns else F.col(column).cast("string")
+        sums = stored(
+            docs.where(text.isNotNull()).groupBy(value.alias("value")).agg(F.sum(_words(text)).alias("words")), "shares"
+        )
+        total = sums.agg(F.sum("words")).first()[0] or 0
+        heaviest = sums.where(F.col("value") != OTHER).orderBy(F.desc("words"), "value").limit(math.ceil(1 / limit))
+        targets[column] = hold({r["value"]: r["words"] for r in heaviest.collect()}, total, limit)
+    return targets
+
+
 def mix(
     docs: DataFrame,
     targets: dict[str, dict[str, float]],
@@ -79,7 +124,7 @@ def mix(
     names = [f"__class{i}" for i in range(len(classes))]
     weighed = docs.select("*", *[c.alias(n) for c, n in zip(classes, names)])
     cells = stored(
-        weighed.where(text.isNotNull()).groupBy(*names).agg(F.sum(_count(text, " ", "\n") + 1).alias("words")),
+        weighed.where(text.isNotNull()).groupBy(*names).agg(F.sum(_words(text)).alias("words")),
         "cells",
     )
     words = {tuple(r[:-1]): float(r["words"]) for r in cells.collect()}

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fitspark.llm import language_id, mixing, nearest, packing, secret_scan, sharding
+from fitspark.llm.jobs import LIMITS
 
 SCHEMA = "doc_id long, text string, source string, lang string"
 
@@ -125,6 +126,21 @@ def test_mix_reaches_target_shares(spark):
     assert mixing.mix(df.limit(0), {"source": {"other": 1.0}}).count() == 0
 
 
+def test_only_a_source_above_the_limit_is_lowered(spark):
+    text = "some words here " * 20
+    even = spark.createDataFrame([(i, text, f"src{i % 20}", None if i % 9 else "xx") for i in range(2000)], SCHEMA)
+    assert mixing.mix(even, mixing.limited(even, LIMITS)).count() == 2000
+    hot = even.unionAll(spark.createDataFrame([(i, text, "hot", "en") for i in range(2000, 4000)], SCHEMA))
+    out = mixing.mix(hot, mixing.limited(hot, LIMITS)).toPandas()
+    assert (out["source"] != "hot").sum() == 2000 and abs((out["source"] == "hot").mean() - 0.25) < 0.03
+    assert mixing.mix(even.limit(0), mixing.limited(even.limit(0), LIMITS)).count() == 0
+
+
+def test_limits_hold_for_every_class():
+    assert mixing.hold({"a": 50, "b": 24, "c": 5}, 100, 0.25) == {"a": 0.25, "b": 0.25, "other": 0.5}
+    assert mixing.hold({"a": 60, "b": 40}, 100, 0.25) == {"other": 1.0}
+
+
 def test_nearest_reaches_high_recall_and_exact_scores(spark):
     rng = np.random.default_rng(7)
     x = rng.standard_normal((2500, 24)) * rng.uniform(0.5, 2, (2500, 1))
