@@ -96,6 +96,15 @@ def limited(docs: DataFrame, limits: dict[str, float], text_col: str = "text") -
     return targets
 
 
+def _with_other(cells: dict[tuple, float], d: int, shares: dict[str, float]) -> dict[str, float]:
+    """The shares of dimension ``d``, completed by the corpus's own share of unnamed values."""
+    if OTHER in shares or not cells:
+        return shares
+    other = sum(weight for cell, weight in cells.items() if cell[d] == OTHER) / sum(cells.values())
+    present = sum(shares.get(k, 0.0) for k in {cell[d] for cell in cells})
+    return {**{k: share * (1 - other) / (present or 1.0) for k, share in shares.items()}, OTHER: other}
+
+
 def mix(
     docs: DataFrame,
     targets: dict[str, dict[str, float]],
@@ -107,7 +116,8 @@ def mix(
 
     ``targets`` maps a column to the shares of its values. ``"other"`` stands for all
     values not named, null included, so the number of cells depends on the targets and
-    not on the corpus. The column ``topic`` is computed from the text if ``docs`` lacks it.
+    not on the corpus. Where ``"other"`` is not given, these values keep the share they
+    have in the corpus, and the named ones divide the rest. The column ``topic`` is computed from the text if ``docs`` lacks it.
     A document is kept with a probability in proportion to the factor of its cell; the
     largest factor keeps all its documents, which makes the sample as large as the
     targets allow. The draw is a hash of id and text: it is the same on every run, and
@@ -128,7 +138,7 @@ def mix(
         "cells",
     )
     words = {tuple(r[:-1]): float(r["words"]) for r in cells.collect()}
-    factors = rake(words, list(targets.values()))
+    factors = rake(words, [_with_other(words, d, shares) for d, shares in enumerate(targets.values())])
     most = max(factors.values(), default=0.0)
     kept = [(*cell, factor / most) for cell, factor in factors.items() if factor > 0]
     schema = ", ".join(f"{n} string" for n in names) + ", keep_probability double"

@@ -136,6 +136,15 @@ def test_only_a_source_above_the_limit_is_lowered(spark):
     assert mixing.mix(even.limit(0), mixing.limited(even.limit(0), LIMITS)).count() == 0
 
 
+def test_values_without_a_target_keep_their_share(spark):
+    langs = ["en", "en", "en", "de", "de", "de", "it", None]
+    df = spark.createDataFrame([(i, "some words here " * 20, "s", langs[i % 8]) for i in range(8000)], SCHEMA)
+    out = mixing.mix(df, {"lang": {"en": 0.6, "de": 0.4}}).toPandas()
+    share = lambda lang: (out["lang"] == lang).mean()
+    assert abs(share("it") - 1 / 8) < 0.02 and abs(out["lang"].isna().mean() - 1 / 8) < 0.02
+    assert abs(share("en") - 0.45) < 0.03 and abs(share("de") - 0.3) < 0.03
+
+
 def test_limits_hold_for_every_class():
     assert mixing.hold({"a": 50, "b": 24, "c": 5}, 100, 0.25) == {"a": 0.25, "b": 0.25, "other": 0.5}
     assert mixing.hold({"a": 60, "b": 40}, 100, 0.25) == {"other": 1.0}
