@@ -9,10 +9,16 @@ from pyspark.sql.window import Window
 from fitspark.llm.common import join_by_size, stored
 
 WORD_GAPS = r"[\x20\x09-\x0D]+"
+# Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = "[" + "".join(
+    rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+) + "]"
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, WORD_GAPS), lambda w: w != "")
+    ascii_only = F.octet_length(line) == F.length(line)
+    spaced = F.when(ascii_only, line).otherwise(F.regexp_replace(line, UNSPACED, " $0 "))
+    return F.filter(F.split(spaced, WORD_GAPS), lambda w: w != "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -128,8 +134,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Remove every line that equals an earlier line, or is one word away from one.
 
-    A line takes part if it has at least ``min_words`` words, so blank lines, headings
-    and brackets stay. Lines are ordered by document id (null first), then by their
+    Every line with a letter or digit takes part, so blank lines, brackets and rulers
+    stay. Only lines of at least ``min_words`` words are compared up to one word, as one
+    word is much of a shorter line: any two lines of a single word are one replacement
+    apart. In scripts without spaces, every character counts as a word. Lines are ordered by document id (null first), then by their
     place in it; white space between words does not count. A line goes if any earlier
     line of the corpus lies within one inserted, deleted or replaced word, even where
     that earlier line goes too; so the first line of every chain stays.
@@ -144,11 +152,11 @@ def dedup_lines(
     words, n = _words(F.col("text")), F.size("words")
     lines = stored(
         _lines(texts).select("document", "id", "line", words.alias("words"))
-        .where(n >= min_words)
+        .where(F.exists("words", lambda w: w.rlike(r"[\p{L}\p{N}]")))
         .select(
             F.struct("id", "line", "document").alias("place"),
             F.xxhash64("words").alias("hash"),
-            _halves(F.col("words"), n).alias("halves"),
+            F.when(n >= min_words, _halves(F.col("words"), n)).alias("halves"),
         ),
         "lines",
     )

@@ -24,10 +24,13 @@ def test_components_of_a_chain_a_star_and_a_pair(spark):
 
 
 def brute_lines(rows, least):
-    gone, seen = {}, []
+    gone, seen, exact = {}, [], set()
     for doc, text in sorted(rows):
         for k, line in enumerate(text.split("\n")):
             w = line.split()
+            if tuple(w) in exact:
+                gone.setdefault(doc, set()).add(k)
+            exact.add(tuple(w))
             if len(w) < least:
                 continue
             near = lambda a, b: a == b or any(a[:i] + a[i + 1 :] in (b, b[:i] + b[i + 1 :]) for i in range(len(a))) or any(
@@ -48,6 +51,13 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     assert got == brute_lines(rows, 3)
 
 
+def test_short_and_unspaced_lines_go_if_repeated(spark):
+    rows = [(1, "All rights reserved.\n---\n}\n今天天气很好我们去公园"), (2, "All  rights reserved.\n---\n}\nAll rights waived."),
+            (3, "今天天气很好我们去公园\n明年春天他想学游泳和画画"), (4, "今天天气很好他们去公园\nContents"), (5, "Contents\nchapter 7")]
+    got = {r.doc_id: r.text for r in line_dedup.dedup_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: rows[0][1], 2: "---\n}\nAll rights waived.", 3: "明年春天他想学游泳和画画", 4: "Contents", 5: "chapter 7"}
+
+
 def test_lines_of_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "one two three four five"), (3, "one two three four five"), (None, "x y z u v"),
             (4, "x y z u v\n\nx y z u w"), (5, "one two three four five " * 5000)]
