@@ -55,18 +55,19 @@ def secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     example_owners: int = 3,
+    example_repositories: int = 10,
 ) -> DataFrame:
     """Credential spans of every text, with the ownership of their values.
 
     Assignments to a secret's name with a value of six or more characters, access key
     ids, and long lower-case hexadecimal runs always count. Other long runs of letters
-    and digits count only where they look live: their value belongs to one owner in the
-    whole corpus. A value that ``example_owners`` or more owners hold is an example that
-    was copied around, such as a key from a manual.
+    and digits count only where they look live. A value that ``example_owners`` or more
+    owners or ``example_repositories`` or more repositories hold is an example that was
+    copied around, such as a key from a manual; every other value is live.
 
     Columns: ``id``, ``base`` and ``spans`` (arrays of start, kind, end, value ordered by
-    start, then kind; code points, ends exclusive), ``n_live`` (values of one owner) and
-    ``n_examples``. A null text has no spans. A null owner is an owner of its own. Every
+    start, then kind; code points, ends exclusive), ``n_live`` and ``n_examples``
+    (spans of either kind; examples among the other long runs are not listed). A null text has no spans. A null owner is an owner of its own. Every
     row is scanned by itself, repeated rows too.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -103,14 +104,15 @@ def secrets(
         .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
+    example = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
     judged = (
         found.join(owned, "value")
-        .where((F.col("span.kind") < 3) | (F.col("owners") == 1))
+        .withColumn("example", example)
         .groupBy("row")
         .agg(
-            F.array_sort(F.collect_list("span")).alias("spans"),
-            F.count_if(F.col("owners") == 1).alias("n_live"),
-            F.count_if(F.col("owners") >= example_owners).alias("n_examples"),
+            F.array_sort(F.collect_list(F.when((F.col("span.kind") < 3) | ~F.col("example"), F.col("span")))).alias("spans"),
+            F.count_if(~F.col("example")).alias("n_live"),
+            F.count_if("example").alias("n_examples"),
         )
     )
     return rows.join(judged, "row", "left").select(

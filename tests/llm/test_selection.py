@@ -37,6 +37,15 @@ def test_ownership_parts_examples_from_live_values(spark):
     assert got == [(0, "", 0), (1, "", 0), (2, "", 0), (3, "", 0), (9, "", 0), (9, f"token:4:{4 + len(live)}", 1)]
 
 
+def test_copies_of_a_live_value_stay_live_until_many_hold_it(spark):
+    # Made-up credentials: one in two sources, one in many documents of a single source.
+    live, example = "Zq9-unique-value-77-of-two", "EXAMPLE0KEY0from0the0manual"
+    rows = [(i, f"use {live} now", f"s{i}", "en") for i in range(2)] + [(i, f"see {example} here", "s0", "en") for i in range(10, 30)]
+    found = secret_scan.secret_digest(secret_scan.secrets(spark.createDataFrame(rows, SCHEMA)))
+    got = {r.doc_id: (r.spans, r.n_live, r.n_examples) for r in found.collect()}
+    assert got == {i: (f"token:4:{4 + len(live)}", 1, 0) if i < 2 else ("", 0, 1) for i, *_ in rows}
+
+
 def test_shards_are_balanced_whole_and_numbered(spark):
     rng = random.Random(2)
     rows = [(i, "x" * rng.randrange(2000), f"s{rng.randrange(9) if i % 3 else 0}", None) for i in range(3000)]
