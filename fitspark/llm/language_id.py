@@ -33,7 +33,7 @@ def train(docs: DataFrame, text_col: str, lang_col: str, per_language: int = 400
     """Languages and, for every n-gram bucket, its log-probability in each language.
 
     Learns from at most ``per_language`` labelled documents of each language, the first
-    by a hash of the text.
+    by a hash of the text. Copies of a text count once.
     """
     text_batches(docs.sparkSession)
     text = F.col(text_col).cast("string")
@@ -44,7 +44,7 @@ def train(docs: DataFrame, text_col: str, lang_col: str, per_language: int = 400
     chosen = labelled.distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language).drop("n")
     sample = docs.select(F.col(lang_col).cast("string").alias("lang"), text.alias("text"), F.xxhash64(text).alias("hash")).join(
         F.broadcast(chosen), ["lang", "hash"]
-    )
+    ).dropDuplicates(["lang", "hash"])
 
     def count(batches):
         import pyarrow as pa

@@ -119,6 +119,13 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify(df.limit(0), model).count() == 0
 
 
+def test_copies_of_a_text_train_once(spark):
+    rows = [(i, f"the of and {i} that with", None, "en") for i in range(5)] + [(9, "zur mit und nicht", None, "xx")]
+    copied = rows + [(i, rows[0][1], None, "en") for i in range(100, 400)]
+    once, often = (language_id.train(spark.createDataFrame(r, SCHEMA), "text", "lang") for r in (rows, copied))
+    assert once[0] == often[0] and np.array_equal(once[1], often[1])
+
+
 def test_raking_meets_all_targets():
     cells = {("a", "x"): 70.0, ("a", "y"): 10.0, ("b", "x"): 15.0, ("b", "y"): 5.0}
     factors = mixing.rake(cells, [{"a": 0.5, "b": 0.5}, {"x": 0.6, "y": 0.4}])
