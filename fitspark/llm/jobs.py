@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitspark.llm import (
+    bpe,
     embedding_dedup,
     language_id,
     line_dedup,
@@ -101,3 +102,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded and decoded again, as digests of their ids and decoded text."""
+    ids = bpe.encode(table(spark, folder, "documents"), tokenizer_path())
+    return bpe.decode(ids, tokenizer_path()).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
