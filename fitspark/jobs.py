@@ -19,7 +19,7 @@ from fitspark.functions.text import blank_nulls as blank_nulls_of
 from fitspark.functions.text import format_datetimes as format_datetimes_of
 from fitspark.functions.text import stamp_created_at as stamp
 from fitspark.functions.times import parse_utc
-from fitspark.operators import quality, routes, runs, summaries
+from fitspark.operators import overlaps, quality, routes, runs, summaries
 from fitspark.operators.classify import classify as classify_elements
 from fitspark.operators.classify import first_valid_wins as first_valid
 from fitspark.operators.classify import import_counts, new_workouts as new_of
@@ -157,6 +157,14 @@ def training_load(spark, folder):
     return summaries.training_load(_workouts(spark, folder))
 
 
+def personal_best_progress(spark, folder):
+    return summaries.personal_best_progress(_workouts(spark, folder))
+
+
+def overlapping_workouts(spark, folder):
+    return overlaps.overlapping_workouts(_workouts(spark, folder))
+
+
 def run_dashboard_feed(spark, folder):
     from fitspark.plans.dashboard import write_feed
     return write_feed(_series(spark, folder), scratch_dir(spark, "dashboard"))
@@ -242,6 +250,18 @@ def route_splits(spark, folder):
     return routes.route_splits(_points(spark, folder))
 
 
+def best_efforts(spark, folder):
+    return routes.best_efforts(_points(spark, folder))
+
+
+def track_pauses(spark, folder):
+    return routes.track_pauses(_points(spark, folder))
+
+
+def activity_map(spark, folder):
+    return routes.activity_map(_points(spark, folder))
+
+
 # --- payload ingest ---------------------------------------------------------------
 
 def _payloads(spark, folder):

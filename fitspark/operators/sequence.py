@@ -22,6 +22,8 @@ _SLICE = "_slice"
 
 
 def _slices(df: DataFrame, order: list[Column], n: int | None) -> DataFrame:
+    if _SLICE in df.columns:  # dealt out before, in the same order
+        return df
     if n is None:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return checkpoint(df.repartitionByRange(max(int(n), 1), *order).withColumn(_SLICE, F.spark_partition_id()))
@@ -56,6 +58,53 @@ def running_sum(
     return result.withColumn(out, running).drop(_SLICE, "_local", "_carry")
 
 
+# How the results of two parts of a group make the result of both; NULL is no result.
+_COMBINE = {
+    F.sum: lambda a, b: F.coalesce(a + b, a, b),
+    F.min: F.least,
+    F.max: F.greatest,
+}
+
+
+def running_in_group(
+    df: DataFrame,
+    group: list[str],
+    order,
+    value: str,
+    out: str,
+    function=F.sum,
+    inclusive: bool = True,
+    slices: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = ``function`` (F.sum, F.min or F.max) of ``value`` over the rows of the
+    same group before this one in ``order`` (and this row too when inclusive).
+
+    NULL is a group like any other. A group larger than a slice is split: its rows start
+    from the result of its parts in earlier slices, so every group's result depends on its
+    own values only. Rows tied on ``order`` are taken in an unspecified order.
+    """
+    keys = [F.col(c) for c in group] + _sort_keys(order)
+    own = F.struct(*group)
+    ranged = _slices(df, keys, slices)
+    last_row = Window.currentRow if inclusive else -1
+    within = Window.partitionBy(_SLICE, *group).orderBy(*keys).rowsBetween(Window.unboundedPreceding, last_row)
+    local = ranged.withColumn("_local", function(value).over(within))
+    # Only the last group of a slice can go on in the next one.
+    ends = ranged.groupBy(_SLICE).agg(F.min(own).alias("_first"), F.max(own).alias("_last"))
+    parts = ranged.join(F.broadcast(ends), _SLICE).where(own.eqNullSafe(F.col("_last"))).groupBy(_SLICE).agg(
+        F.first("_last").alias("_last"), function(value).alias("_part")
+    )
+    earlier = parts.select(F.col(_SLICE).alias("_earlier"), "_last", "_part")
+    goes_on = F.col("_first").eqNullSafe(F.col("_last")) & (F.col("_earlier") < F.col(_SLICE))
+    carry = ends.select(_SLICE, "_first").join(earlier, goes_on).groupBy(_SLICE, "_first").agg(
+        function("_part").alias("_carry")
+    )
+    joined = local.join(F.broadcast(carry), _SLICE, "left")
+    both = _COMBINE[function](F.col("_carry"), F.col("_local"))
+    result = joined.withColumn(out, F.when(own.eqNullSafe(F.col("_first")), both).otherwise(F.col("_local")))
+    return result.drop("_local", "_first", "_carry", *([] if _SLICE in df.columns else [_SLICE]))
+
+
 def previous_in_group(
     df: DataFrame,
     group: str,
@@ -63,13 +112,15 @@ def previous_in_group(
     columns: list[str],
     prefix: str = "prev_",
     slices: int | None = None,
+    keep_slices: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` holding column c of the preceding row of the same group.
 
     Rows are ordered by (group, *order). The first row of a group gets NULLs. A group
     larger than a slice is split across slices; the first row of each slice takes its
     predecessor from the last row of the nearest earlier non-empty slice when that row
-    belongs to the same group.
+    belongs to the same group. With ``keep_slices``, a helper that is called next on the
+    result with the same order reuses its slices.
     """
     keys = [F.col(group)] + _sort_keys(order)
     ranged = _slices(df, keys, slices)
@@ -90,7 +141,7 @@ def previous_in_group(
         joined = joined.withColumn(
             prefix + c, F.when(from_carry, F.col(f"_carry.{c}")).otherwise(F.col(prefix + c))
         )
-    return joined.drop(_SLICE, "_first_in_slice", "_carry", "_prev_group")
+    return joined.drop("_first_in_slice", "_carry", "_prev_group", *([] if keep_slices else [_SLICE]))
 
 
 def sequence_numbers(df: DataFrame, order, out: str, start: Column | int = 0, slices: int | None = None) -> DataFrame:
