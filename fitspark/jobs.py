@@ -19,7 +19,7 @@ from fitspark.functions.text import blank_nulls as blank_nulls_of
 from fitspark.functions.text import format_datetimes as format_datetimes_of
 from fitspark.functions.text import stamp_created_at as stamp
 from fitspark.functions.times import parse_utc
-from fitspark.operators import overlaps, quality, routes, runs, summaries
+from fitspark.operators import edits, overlaps, quality, routes, runs, summaries
 from fitspark.operators.classify import classify as classify_elements
 from fitspark.operators.classify import first_valid_wins as first_valid
 from fitspark.operators.classify import import_counts, new_workouts as new_of
@@ -265,10 +265,7 @@ def activity_map(spark, folder):
 # --- payload ingest ---------------------------------------------------------------
 
 def _payloads(spark, folder):
-    """The payloads, dealt out to all cores: a few files of large JSON bodies would
-    otherwise be parsed by as few tasks."""
-    rows = table(spark, folder, "payloads").select(*PAYLOADS.fieldNames())
-    return rows.repartition(spark.sparkContext.defaultParallelism, "payload_id")
+    return payload_source.spread(table(spark, folder, "payloads").select(*PAYLOADS.fieldNames()))
 
 
 def _described(spark, folder):
@@ -357,6 +354,11 @@ def distinct_incoming_ids(spark, folder):
     return quality.distinct_incoming_ids(d)
 
 
+def ignored_edits(spark, folder):
+    elements = _classified(spark, folder, *edits.content_columns())
+    return edits.ignored_edits(elements, _workouts(spark, folder))
+
+
 def number_route_points(spark, folder):
     _, d = _described(spark, folder)
     d = checkpoint(d)  # read three times below

@@ -34,6 +34,26 @@ def read_payload_files(spark: SparkSession, folder: str, glob: str = "*.json") -
     return numbered.select(*PAYLOADS.fieldNames())
 
 
+def read_payload_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads kept as one file each under received_us=N/payload_id=N, where received_us
+    is the arrival time in microseconds since 1970."""
+    files = spark.read.schema("body string, received_us long, payload_id long").text(folder, wholetext=True)
+    return files.select(
+        "payload_id", F.timestamp_micros("received_us").alias("received_at"),
+        F.col("_metadata.file_path").alias("source_path"), "body",
+    )
+
+
+def spread(payloads: DataFrame) -> DataFrame:
+    """Deal payloads out to all cores when a few large files would be parsed by as few tasks.
+
+    A scan splits its input into parts of bounded size. With at least one part per core,
+    the bodies stay where they are read.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads if payloads.rdd.getNumPartitions() >= cores else payloads.repartition(cores, "payload_id")
+
+
 def read_payloads(payloads: DataFrame) -> DataFrame:
     """payload_id, arrival_seq (1-based rank by received_at, then payload_id) and
     whether the body is a usable JSON object.
