@@ -31,8 +31,8 @@ from fitspark.operators.ingest import (
     quantity_columns,
     scalar_columns,
 )
-from fitspark.plans.export import snapshot_rows, workouts_newest_first as newest_first, write_snapshot
-from fitspark.plans.imports import ImportRun, classify_batch, parse_elements
+from fitspark.plans.export import export_snapshot as publish_snapshot, workouts_newest_first as newest_first
+from fitspark.plans.imports import ImportRun, classify_batch, parse_elements, publish_pending
 from fitspark.schemas import CSV_FILES, PAYLOADS, WORKOUT_COLUMNS, WORKOUTS
 from fitspark.session import checkpoint, configure, scratch_dir
 from fitspark.sources import payloads as payload_source
@@ -42,7 +42,7 @@ from fitspark.sources.csv_folder import (
     read_csv_workouts as read_csv_of,
     skip_processed_files as skip_of,
 )
-from fitspark.sources.sheet import sheet_grid
+from fitspark.sources.sheet import numbered_cells, sheet_grid
 from fitspark.sources.store import WorkoutStore
 
 # Fixed moment used as "now" by jobs that stamp rows, so results repeat.
@@ -193,9 +193,9 @@ def read_sheet(spark, folder):
 
 
 def export_snapshot(spark, folder):
-    rows = snapshot_rows(_workouts(spark, folder)).checkpoint()
-    write_snapshot(rows, scratch_dir(spark, "snapshot"))
-    return rows
+    path = f"{scratch_dir(spark, 'snapshot')}/workouts"
+    publish_snapshot(_workouts(spark, folder), path)
+    return numbered_cells(spark, path)
 
 
 def total_workouts(spark, folder):
@@ -509,8 +509,9 @@ def stream_ingest(spark, folder):
     from fitspark.streaming.ingest import stream_ingest as start
     store = _store(spark, folder)
     query = start(spark, _table_stream(spark, folder, "payloads", PAYLOADS), store,
-                  f"{store.root}/_checkpoint", f"{store.root}/snapshot", DEFAULT_NOW)
+                  f"{store.root}/_checkpoint", now=DEFAULT_NOW)
     query.awaitTermination()
+    publish_pending(store, f"{store.root}/snapshot")
     return store.import_log().drop("batch_id")
 
 

@@ -23,17 +23,18 @@ ENVELOPE_ERRORS = ["invalid_json", "not_object", "data_not_object", "workouts_no
 ARRIVAL = ["received_at", "payload_id"]
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame, *extra: Column) -> DataFrame:
     """Parse each body once and name what is wrong with its envelope, if anything.
 
     Adds ``doc`` (VARIANT, NULL for invalid JSON, bare NaN or cut-off text) and
     ``envelope_error``: 'invalid_json', 'not_object', 'data_not_object' (data present
     and not an object, null included) or 'workouts_not_array' (workouts present and not
-    an array, null included). A missing data or workouts key is not an error.
+    an array, null included). A missing data or workouts key is not an error. ``extra``
+    columns of the payloads are kept.
     """
     # The generator keeps the optimizer from repeating the parse in later filters.
     doc = F.explode(F.array(F.try_parse_json(F.col("body"))))
-    parsed = payloads.select("payload_id", "received_at", "source_path", doc.alias("doc"))
+    parsed = payloads.select("payload_id", "received_at", "source_path", *extra, doc.alias("doc"))
     data = field("doc", "data")
     workouts = F.try_variant_get(F.col("doc"), "$.data.workouts", "variant")
     error = (
@@ -60,16 +61,22 @@ def payload_errors(parsed: DataFrame) -> DataFrame:
     )
 
 
-def explode_elements(parsed: DataFrame) -> DataFrame:
+def explode_elements(parsed: DataFrame, keep_payloads: bool = False) -> DataFrame:
     """One row per element of data.workouts of each good payload, with its position.
 
-    A missing data or workouts key gives no rows.
+    A missing data or workouts key gives no rows. With ``keep_payloads`` the payload's other
+    columns stay, and payloads without elements, malformed ones included, have one row
+    whose position and element are NULL.
     """
-    good = parsed.where(F.col("envelope_error").isNull())
     items = F.try_variant_get(F.col("doc"), "$.data.workouts", "array<variant>")
-    return good.select(
-        "payload_id", "received_at", F.posexplode(items).alias("workout_pos", "element")
-    ).withColumn("workout_pos", F.col("workout_pos").cast("int"))
+    if keep_payloads:
+        good = F.when(F.col("envelope_error").isNull(), items)
+        kept = [c for c in parsed.columns if c != "doc"]
+        rows = parsed.select(*kept, F.posexplode_outer(good).alias("workout_pos", "element"))
+    else:
+        good = parsed.where(F.col("envelope_error").isNull())
+        rows = good.select("payload_id", "received_at", F.posexplode(items).alias("workout_pos", "element"))
+    return rows.withColumn("workout_pos", F.col("workout_pos").cast("int"))
 
 
 def element_id(e: Column) -> Column:

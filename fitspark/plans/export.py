@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fitspark.functions.text import blank_nulls
@@ -41,26 +41,21 @@ def snapshot_rows(workouts: DataFrame) -> DataFrame:
     return blank_nulls(numbered.select("pos", *WORKOUT_COLUMNS)).withColumn("pos", F.col("pos").cast("long"))
 
 
-def write_snapshot(rows: DataFrame, path: str) -> int:
-    """Replace the target folder with a header and the rows in ``pos`` order.
+def export_snapshot(workouts: DataFrame, path: str) -> int:
+    """Publish all workouts newest first as CSV text; returns the row count.
 
     Only a folder that does not exist yet or that holds an earlier snapshot of this
-    library is replaced.
-
-    The sort is a range shuffle, so part files hold consecutive runs of rows and
-    their names follow the order. Returns the number of rows written.
+    library is replaced. The rows are shuffled once, by ranges of their order, so part files
+    hold consecutive runs of rows and their names follow the order; they are counted
+    while they are written.
     """
-    spark = rows.sparkSession
+    spark = workouts.sparkSession
     replaceable_output(spark, path, SNAPSHOT_MARK)
-    ordered = rows.orderBy("pos")
-    ordered.drop("pos").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    ordered = blank_nulls(workouts.select(*WORKOUT_COLUMNS).orderBy(*newest_first_order()))
+    written = Observation()
+    ordered.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     leave_mark(spark, path, SNAPSHOT_MARK)
-    return rows.count()
-
-
-def export_snapshot(workouts: DataFrame, path: str) -> int:
-    """Publish all workouts newest first as CSV text; returns the row count."""
-    return write_snapshot(snapshot_rows(workouts), path)
+    return written.get["rows"]
 
 
 def sync_if_changed(workouts: DataFrame, stored_total: int, path: str | None) -> str:

@@ -2,10 +2,10 @@
 
 Steps, for one batch of payloads:
 
-1. parse every body once (checkpointed: JSON parsing is the costly part) and
-   explode data.workouts into elements (narrow);
-2. validate each element and read its id; the described elements are checkpointed,
-   because several outputs reuse them;
+1. parse every body once, explode data.workouts into elements, validate each and read
+   its id (all narrow). This is the costly part, so its result is checkpointed, with the
+   only full copy of the elements that a small batch needs;
+2. name the batch after its payloads, or take the given id;
 3. classify every element against the store (without what this batch wrote) and
    number the GPS points of stored workouts; the slim outcome table is checkpointed
    so that writing the store cannot change it;
@@ -40,8 +40,11 @@ from fitspark.operators.ingest import (
 from fitspark.operators.sequence import running_sum
 from fitspark.plans.export import sync_if_changed
 from fitspark.schemas import IMPORT_LOG_COLUMNS, ROUTE_POINT_COLUMNS, WORKOUT_COLUMNS
-from fitspark.session import configure
-from fitspark.sources.store import WorkoutStore
+from fitspark.session import checkpoint, configure
+from fitspark.sources.store import PENDING, WorkoutStore
+
+# Outcomes of so many elements, about a hundred bytes each, may be sent to all tasks.
+BROADCAST_ELEMENTS = 500_000
 
 TABLE_ORDER = ["route_points", "workouts", "rejected", "import_log"]
 
@@ -85,16 +88,19 @@ def receipts(elements: DataFrame) -> DataFrame:
     return elements.select("payload_id", "workout_pos", *receipt_columns())
 
 
-def payload_set(payloads: DataFrame) -> str:
-    """A name for this set of payloads, whatever their order or partitions."""
-    row = payloads.agg(
-        F.count("*").alias("n"), F.expr("bit_xor(xxhash64(payload_id, received_at, source_path))").alias("ids")
-    ).first()
-    return f"payloads-{row['n']}-{(row['ids'] or 0) & (1 << 64) - 1:016x}"
+def payload_set(fingerprints: DataFrame) -> str:
+    """A name for a set of payloads, given a hash of each one's columns and body: the same
+    whatever their order or partitions, another one for a corrected body or a repeated row."""
+    total = F.sum(F.col("fingerprint").cast("decimal(38,0)"))
+    row = fingerprints.agg(F.count("*").alias("n"), total.alias("sum")).first()
+    return f"payloads-{row['n']}-{int(row['sum'] or 0) % (1 << 64):016x}"
 
 
 class ImportRun:
-    """One batch import against a store. Build it, then call ``run()``."""
+    """One batch import against a store. Build it, then call ``run()``.
+
+    With ``publish_later`` the snapshot is left to ``publish_pending``, for callers that
+    import many batches in a row."""
 
     def __init__(
         self,
@@ -104,47 +110,57 @@ class ImportRun:
         batch_id: int | None = None,
         now: dt.datetime | None = None,
         snapshot_path: str | None = None,
+        publish_later: bool = False,
     ):
         configure(spark)
         self.spark = spark
         self.store = store
+        given = parse_payloads(payloads, F.xxhash64("payload_id", "received_at", "source_path", "body").alias("fingerprint"))
+        rows = checkpoint(describe_elements(explode_elements(given, keep_payloads=True)))
+        # The first row of a payload stands for it; one without elements has a row without any.
+        self.parsed = rows.where("coalesce(workout_pos, 0) = 0").select("payload_id", "received_at", "fingerprint", "envelope_error")
+        self.elements = rows.where("workout_pos is not null")
         # Without a given id, the same payloads always are the same batch.
-        self.batch_id = store.claim_batch(payload_set(payloads)) if batch_id is None else int(batch_id)
+        self.batch_id = store.claim_batch(payload_set(self.parsed)) if batch_id is None else int(batch_id)
         self.imported_before = batch_id is None and store.has_log(self.batch_id)
         self.now = now or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
         self.snapshot_path = snapshot_path
-        self.payloads = payloads
+        self.publish_later = publish_later
         self._prepared = False
         self._classified: DataFrame | None = None
 
     def prepare(self) -> "ImportRun":
         if self._prepared:
             return self
-        # Parsing is the costly step: parse once, keep the parsed documents, and
-        # build both the envelope results and the elements from that copy.
-        parsed = parse_payloads(self.payloads).checkpoint()
-        self.parsed = parsed.drop("doc")
-        self.elements = describe_elements(explode_elements(parsed)).checkpoint()
         history = self.store.workouts(without_batch=None if self.imported_before else self.batch_id)
-        start = self.store.route_points(without_batch=self.batch_id).agg(F.max("id")).first()[0] or 0
-        self.before_total = history.count()
-        outcomes = classify_batch(self.elements, history, int(start))
+        before = self.store.totals(without_batch=None if self.imported_before else self.batch_id)
+        self.before_total, start = before
+        outcomes = classify_batch(self.elements, history, start)
         if self.imported_before:  # workouts without an id are in the store, too
             again = F.when(F.col("outcome") == "stored", "duplicate").otherwise(F.col("outcome"))
             outcomes = outcomes.withColumn("outcome", again)
-        self.outcomes = outcomes.checkpoint()
+        self.outcomes = checkpoint(outcomes)
+        stored = F.col("outcome") == "stored"
+        sizes = self.outcomes.agg(
+            F.count("*"), F.count_if(stored), F.coalesce(F.sum(F.when(stored, F.col("route_len").cast("long"))), F.lit(0))
+        ).first()
+        self.element_count, self.stored_count, self.last_point_id = sizes[0], sizes[1], start + sizes[2]
         self._prepared = True
         return self
 
     def classified(self) -> DataFrame:
         """Every element with its outcome, reason and (for stored ones) point offset.
 
-        Joined and checkpointed once; all tables are written from it."""
+        All tables are written from it. The outcomes of a batch of bounded size are sent
+        to the elements; a larger batch is joined once and checkpointed."""
         self.prepare()
         if self._classified is None:
-            self._classified = self.elements.join(
-                self.outcomes.select("payload_id", "workout_pos", "outcome", "point_offset"), ["payload_id", "workout_pos"]
-            ).checkpoint()
+            outcomes = self.outcomes.select("payload_id", "workout_pos", "outcome", "point_offset")
+            keys = ["payload_id", "workout_pos"]
+            if self.element_count <= BROADCAST_ELEMENTS:
+                self._classified = self.elements.join(F.broadcast(outcomes), keys)
+            else:
+                self._classified = checkpoint(self.elements.join(outcomes, keys))
         return self._classified
 
     def stored_elements(self) -> DataFrame:
@@ -208,12 +224,16 @@ class ImportRun:
             "workouts": lambda: self.workout_rows().select(*WORKOUT_COLUMNS),
             "rejected": self.rejected_rows,
         }
+        # Noted first, so that no later batch uses this one's point ids.
+        self.store.note_totals(self.batch_id, self.stored_count, self.last_point_id)
         for table in TABLE_ORDER[:3]:
             self.store.write_batch(table, writes[table](), self.batch_id)
             if stop_after == table:
                 return self.store.import_log().where(F.col("batch_id") == self.batch_id).drop("batch_id")
-        stored_total = self.outcomes.where(F.col("outcome") == "stored").count()
-        status = sync_if_changed(self.store.workouts(), stored_total, self.snapshot_path)
+        if self.publish_later:
+            status = PENDING
+        else:
+            status = sync_if_changed(self.store.workouts(), self.stored_count, self.snapshot_path)
         log = self.import_log(status, self.store.size_mb())
         self.store.write_batch("import_log", log, self.batch_id)
         return self.store.import_log().where(F.col("batch_id") == self.batch_id).drop("batch_id")
@@ -229,3 +249,14 @@ def import_payloads(
 ) -> DataFrame:
     """Import one batch of payloads into the store and return its import log."""
     return ImportRun(spark, payloads, store, batch_id, now, snapshot_path).run()
+
+
+def publish_pending(store: WorkoutStore, snapshot_path: str | None) -> str:
+    """Publish the snapshot once for all batches imported with ``publish_later``, if any
+    of them stored something. Returns the status, which their log entries then show."""
+    waiting = store.import_log().where(F.col("sheets_update") == PENDING).agg(F.max("batch_id")).first()[0]
+    if waiting is None:
+        return "Not attempted"
+    status = sync_if_changed(store.workouts(), 1, snapshot_path)
+    store.note_published(waiting, status)
+    return status

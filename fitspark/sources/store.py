@@ -8,6 +8,8 @@ Layout under one root folder, every table partitioned by ``batch_id``:
     rejected/batch_id=N/       workout elements that could not be stored
     processed_files/batch_id=N/  ledger entries of CSV files loaded by the batch
     csv_rejected/batch_id=N/   CSV lines that could not be loaded
+    totals/batch_id=N/         workouts and highest GPS point id of the batch
+    published/batch_id=N/      snapshot published for all batches up to N
 
 A store may also sit on top of read-only history tables (``base_workouts``,
 ``base_route_points``) that were loaded before it existed; they count as stored rows
@@ -20,12 +22,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fitspark.schemas import IMPORT_LOG, PROCESSED_FILES, ROUTE_POINT_COLUMNS, ROUTE_POINTS, WORKOUT_COLUMNS, WORKOUTS
 
 TABLES = {"workouts": WORKOUTS, "route_points": ROUTE_POINTS}
 LEDGER = {"processed_files": PROCESSED_FILES}
+TOTALS = StructType([StructField("workouts", LongType()), StructField("last_point_id", LongType())])
+PUBLISHED = StructType([StructField("status", StringType())])
+PENDING = "Pending"  # status of a snapshot that is still to be published
 CLAIMS = "batch_claims"  # one empty file per batch id taken
 OWNERS = "batch_owners"  # one empty file per owner, named owner=batch id
 
@@ -90,6 +95,7 @@ class WorkoutStore:
             if base is not None
             for file in ([base] if isinstance(base, str) else base.inputFiles())
         ]
+        self._base_totals: tuple[int, int] | None = None
         self._base = {
             "workouts": self._as_frame(base_workouts, WORKOUTS),
             "route_points": self._as_frame(base_route_points, ROUTE_POINTS),
@@ -148,7 +154,37 @@ class WorkoutStore:
         return self.table("processed_files")
 
     def import_log(self) -> DataFrame:
-        return self._batches("import_log", IMPORT_LOG)
+        """The result of every imported payload, with the batch it belongs to."""
+        log = self._batches("import_log", IMPORT_LOG)
+        if not _exists(self.spark, self.path("published")):
+            return log
+        row = self._batches("published", PUBLISHED).agg(F.max(F.struct("batch_id", "status"))).first()[0]
+        published = (F.col("sheets_update") == PENDING) & (F.col("batch_id") <= row["batch_id"])
+        return log.withColumn("sheets_update", F.when(published, F.lit(row["status"])).otherwise(F.col("sheets_update")))
+
+    def note_published(self, batch_id: int, status: str) -> None:
+        """Record the outcome of a snapshot that covers all batches up to this one."""
+        self.write_batch("published", self.spark.createDataFrame([(status,)], PUBLISHED).coalesce(1), batch_id)
+
+    def note_totals(self, batch_id: int, workouts: int, last_point_id: int = 0) -> None:
+        """Record how many workouts a batch adds, and the highest id of its GPS points."""
+        self.write_batch("totals", self.spark.createDataFrame([(workouts, last_point_id)], TOTALS).coalesce(1), batch_id)
+
+    def totals(self, without_batch: int | None = None) -> tuple[int, int]:
+        """Number of stored workouts and highest GPS point id, from the batches' notes.
+
+        Stored rows are read for the earlier history only, and once per store object."""
+        if self._base_totals is None:
+            workouts, points = self._base["workouts"], self._base["route_points"]
+            self._base_totals = (
+                workouts.count() if workouts is not None else 0,
+                points.agg(F.max("id")).first()[0] or 0 if points is not None else 0,
+            )
+        batches = self._batches("totals", TOTALS)
+        if without_batch is not None:
+            batches = batches.where(F.col("batch_id") != without_batch)
+        row = batches.agg(F.sum("workouts"), F.max("last_point_id")).first()
+        return self._base_totals[0] + (row[0] or 0), max(self._base_totals[1], row[1] or 0)
 
     def batch_rows(self, table: str, batch_id: int) -> DataFrame:
         """The rows one batch wrote to a table, as written."""

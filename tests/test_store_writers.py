@@ -4,11 +4,13 @@ import datetime as dt
 import json
 import os
 
+from fitspark import jobs
 from fitspark.plans.csv_import import import_csv_folder
-from fitspark.plans.imports import import_payloads
+from fitspark.plans.imports import import_payloads, payload_set, publish_pending
 from fitspark.schemas import CSV_FILES, PAYLOADS
 from fitspark.session import scratch_dir
 from fitspark.sources.payloads import read_payload_files
+from fitspark.sources.sheet import numbered_cells
 from fitspark.sources.store import WorkoutStore
 from fitspark.streaming.ingest import payload_stream, stream_ingest
 
@@ -118,3 +120,46 @@ def test_new_store_has_empty_tables_and_keeps_what_is_there(spark):
     assert sorted(map(tuple, store.init_tables().collect())) == [("route_points", 0), ("workouts", 0)]
     import_payloads(spark, payloads(spark, (1, ["a"])), store, now=NOW)
     assert sorted(map(tuple, store.init_tables().collect())) == [("route_points", 1), ("workouts", 1)]
+
+
+def test_a_corrected_payload_is_imported_and_a_true_repeat_is_not(spark):
+    store = WorkoutStore(spark, scratch_dir(spark, "corrected"))
+    assert import_payloads(spark, payloads(spark, (1, ["a"])), store, now=NOW).first().stored == 1
+    corrected = payloads(spark, (1, ["a", "b"]))  # same payload id, time and path
+    assert import_payloads(spark, corrected, store, now=NOW).first().stored == 1
+    assert import_payloads(spark, corrected, store, now=NOW).first().stored == 0
+    assert sorted(r.id for r in store.workouts().collect()) == ["a", "b"]
+    twice = corrected.unionAll(corrected)
+    assert payload_set_name(twice) != payload_set_name(payloads(spark, (2, ["x"]), (2, ["x"])))
+
+
+def payload_set_name(rows):
+    return payload_set(rows.selectExpr("xxhash64(payload_id, received_at, source_path, body) as fingerprint"))
+
+
+def test_a_stream_publishes_its_snapshot_once(spark):
+    root = scratch_dir(spark, "publish")
+    store = WorkoutStore(spark, f"{root}/store")
+    for number in (1, 2):
+        payloads(spark, (number, [f"w{number}"])).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream_ingest(spark, payload_stream(spark, f"{root}/landing"), store, f"{root}/checkpoint", now=NOW).awaitTermination()
+    assert {r.sheets_update for r in store.import_log().collect()} == {"Pending"}
+    assert publish_pending(store, f"{root}/snapshot") == "Success"
+    assert {r.sheets_update for r in store.import_log().collect()} == {"Success"}
+    assert sorted(r.id for r in numbered_cells(spark, f"{root}/snapshot").collect()) == ["w1", "w2"]
+    assert publish_pending(store, f"{root}/snapshot") == "Not attempted"
+
+
+def test_many_input_files_are_parsed_where_they_are_read(spark):
+    folder, cores = scratch_dir(spark, "splits"), spark.sparkContext.defaultParallelism
+    rows = payloads(spark, *[(n, [f"w{n}"]) for n in range(3 * cores)])
+    rows.coalesce(1).write.parquet(f"{folder}/few/payloads.parquet")
+    rows.repartition(3 * cores).write.parquet(f"{folder}/many/payloads.parquet")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a split of its own for each small file
+    try:
+        for job in (jobs.explode_route, jobs.validate_workouts):
+            assert "Exchange" not in job(spark, f"{folder}/many")._jdf.queryExecution().toString()
+            assert job(spark, f"{folder}/few").rdd.getNumPartitions() == cores
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
