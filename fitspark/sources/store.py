@@ -162,13 +162,17 @@ class WorkoutStore:
         published = (F.col("sheets_update") == PENDING) & (F.col("batch_id") <= row["batch_id"])
         return log.withColumn("sheets_update", F.when(published, F.lit(row["status"])).otherwise(F.col("sheets_update")))
 
+    def _one_row(self, schema: StructType, *values) -> DataFrame:
+        columns = [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, schema)]
+        return self.spark.range(0, 1, 1, 1).select(*columns)
+
     def note_published(self, batch_id: int, status: str) -> None:
         """Record the outcome of a snapshot that covers all batches up to this one."""
-        self.write_batch("published", self.spark.createDataFrame([(status,)], PUBLISHED).coalesce(1), batch_id)
+        self.write_batch("published", self._one_row(PUBLISHED, status), batch_id)
 
     def note_totals(self, batch_id: int, workouts: int, last_point_id: int = 0) -> None:
         """Record how many workouts a batch adds, and the highest id of its GPS points."""
-        self.write_batch("totals", self.spark.createDataFrame([(workouts, last_point_id)], TOTALS).coalesce(1), batch_id)
+        self.write_batch("totals", self._one_row(TOTALS, workouts, last_point_id), batch_id)
 
     def totals(self, without_batch: int | None = None) -> tuple[int, int]:
         """Number of stored workouts and highest GPS point id, from the batches' notes.
