@@ -86,10 +86,10 @@ def smallest_labels(rows: np.ndarray, cols: np.ndarray, row_ids: np.ndarray, col
     """Smallest id each row and column reaches through the links ``(rows[i], cols[i])``."""
     row_labels, col_labels = row_ids.copy(), col_ids.copy()
     while True:
-        before = row_labels.sum(dtype=np.float64) + col_labels.sum(dtype=np.float64)
-        np.minimum.at(row_labels, rows, col_labels[cols])
+        before = row_labels.copy()
         np.minimum.at(col_labels, cols, row_labels[rows])
-        if row_labels.sum(dtype=np.float64) + col_labels.sum(dtype=np.float64) == before:
+        np.minimum.at(row_labels, rows, col_labels[cols])
+        if np.array_equal(before, row_labels):
             return row_labels, col_labels
 
 
@@ -122,19 +122,22 @@ def block_join(left: DataFrame, right: DataFrame, key: str, block: int, compare,
     )
 
 
-def vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``id`` and ``vector`` (little-endian doubles) of the usable vectors.
+def vector_lengths(df: DataFrame, vector_col: str) -> list[int]:
+    """The lengths that vectors have. Only vectors of one length can be compared."""
+    rows = df.select(F.size(vector_col).alias("n")).where("n > 0").distinct().orderBy("n").collect()
+    return [r["n"] for r in rows]
+
 
-    Vectors that are null, empty, all zero or hold a null or non-finite component are
-    left out, as are rows without an id and vectors whose length is not the commonest.
-    Rows that repeat an id and its vector count once.
+def vectors(df: DataFrame, id_col: str, vector_col: str, length: int) -> DataFrame:
+    """``id`` and ``vector`` (little-endian doubles) of the usable vectors of one length.
+
+    Vectors that are null, all zero or hold a null or non-finite component are left out,
+    as are rows without an id. Rows that repeat an id and its vector count once.
     """
     usable = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(
-        "id is not null and v is not null and size(v) > 0 and exists(v, x -> x <> 0)"
+        "id is not null and v is not null and exists(v, x -> x <> 0)"
         " and not exists(v, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
-    )
-    sizes = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("v") == (sizes["n"] if sizes else 0))
+    ).where(F.size("v") == length)
 
     def packed(batches):
         import pyarrow as pa

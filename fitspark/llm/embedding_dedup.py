@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitspark.llm.common import block_join, blocks_for, components, matrix, smallest_labels, stored, vectors
+from fitspark.llm.common import block_join, blocks_for, components, matrix, smallest_labels, stored, vector_lengths, vectors
 
 BLOCK = 2048  # vectors of one side that a task compares at a time
 CELL = 2048  # vectors per cell of the top level, on average
@@ -70,12 +72,12 @@ def dual_traversal(left: np.ndarray, right: np.ndarray, least_cosine: float):
             yield a[1], b[1]
 
 
-def links(docs: DataFrame, id_col: str, vector_col: str, cosine: float) -> tuple[DataFrame, DataFrame]:
+def links(docs: DataFrame, id_col: str, vector_col: str, cosine: float, length: int) -> tuple[DataFrame, DataFrame]:
     """``(id, links, label)`` per block in which a vector has links, and the copies.
 
     Equal vectors are compared once, with their number as weight.
     """
-    found = stored(vectors(docs, id_col, vector_col), "vectors")
+    found = stored(vectors(docs, id_col, vector_col, length), "vectors")
     copies = stored(
         found.groupBy("vector").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies")), "distinct_vectors"
     )
@@ -157,11 +159,13 @@ def near_duplicates(
     Columns: ``id``, ``n_links`` (other vectors linked directly), ``component`` (smallest
     id reachable, itself included) and ``kept`` (whether it is that smallest id). The
     search is exact: covering radii only drop pairs that cannot link, and links are
-    counted in double precision. Vectors that are null, zero, of odd length or hold a
-    null or non-finite component link with nothing, as do rows without an id. Copies are
+    counted in double precision. Vectors of different lengths never link. Vectors that are
+    null, zero or hold a null or non-finite component link with nothing, as do rows
+    without an id. Copies are
     links like any other; rows that repeat id and vector are one vector.
     """
-    by_block, members = links(docs, id_col, vector_col, cosine)
+    parts = [links(docs, id_col, vector_col, cosine, n) for n in vector_lengths(docs, vector_col) or [0]]
+    by_block, members = (reduce(DataFrame.unionAll, tables) for tables in zip(*parts))
     counts = by_block.groupBy("id").agg(F.sum("links").alias("links"))
     linked = stored(components(by_block.select(F.col("id").alias("a"), F.col("label").alias("b"))), "components")
     found = (

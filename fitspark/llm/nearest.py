@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from math import erf, sqrt
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fitspark.llm.common import block_join, matrix, stored, vectors
+from fitspark.llm.common import block_join, matrix, stored, vector_lengths, vectors
 
 BLOCK = 4096
 SAMPLE = 2000  # rows from which the distance of a neighbour is estimated
@@ -77,12 +78,23 @@ def nearest(
     precision. All rows are indexed, and buckets of any size are searched whole.
 
     Columns: ``query_id``, ``rank`` (from 1; ties go to the smaller id), ``id`` and
-    ``score``. A query's own id is no candidate. Vectors that are null, zero, of odd
-    length or hold a null or non-finite component take no part. Rows that repeat an id
-    count once, with their largest score.
+    ``score``. A query's own id is no candidate. Vectors that are null, zero or hold a null
+    or non-finite component take no part, and a query finds vectors of its own length only.
+    Rows that repeat an id count once, with their largest score.
     """
-    rows = stored(vectors(docs, id_col, vector_col), "vectors")
-    asked = stored(vectors(queries, id_col, vector_col), "queries")
+    found = [
+        _nearest(docs, queries, id_col, vector_col, k, recall, tables, hashes, width, n)
+        for n in vector_lengths(docs, vector_col) or [0]
+    ]
+    return reduce(DataFrame.unionAll, found)
+
+
+def _nearest(
+    docs: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int, recall: float,
+    tables: int, hashes: int, width: float, length: int,
+) -> DataFrame:
+    rows = stored(vectors(docs, id_col, vector_col, length), "vectors")
+    asked = stored(vectors(queries, id_col, vector_col, length), "queries")
     schema = "query_id long, id long, score double"
     sample = rows.orderBy(F.xxhash64("vector"), "id").limit(SAMPLE).toPandas()
     if not len(sample):
