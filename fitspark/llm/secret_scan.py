@@ -13,32 +13,49 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 # Any other long mixed run of letters and digits; only ownership decides whether it counts.
 TOKEN = r"[A-Za-z0-9_-]{20,}"
+PART = 128
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
-def _spans(text: Column, kind: int, pattern: str, group: int = 0) -> Column:
-    """Matches as (start, kind, end, value), leftmost first and not overlapping.
+def _added(items: Column, length) -> Column:
+    """Running sums of ``length(item)``, each without its own item."""
+    return F.aggregate(
+        items,
+        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
+        lambda done, x: F.struct((done["at"] + length(x)).alias("at"), F.concat(done["starts"], F.array(done["at"])).alias("starts")),
+        lambda done: done["starts"],
+    )
 
-    Positions are code points, from the lengths of the matches and of the text between.
-    """
+
+def _matches(text: Column, pattern: str, group: int = 0) -> Column:
+    """Matches, leftmost first and not overlapping, each with the text before it (gap)."""
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     steps = F.arrays_zip(between.alias("gap"), found.alias("whole"), values.alias("value"))
-    start = lambda done, x: done["at"] + F.length(x["gap"])
-    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(text.rlike(pattern), F.filter(steps, lambda x: x["whole"].isNotNull()))
 
-    def step(done, x):
-        begin = start(done, x)
-        end = begin + F.coalesce(F.length(x["whole"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(
-            end.alias("at"),
-            F.when(x["whole"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"),
-        )
 
-    all_spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), all_spans).otherwise(none)
+def _spans(matches: Column, kind: int) -> Column:
+    """Matches as (start, kind, end, value).
+
+    Positions are code points, from the lengths of the matches and of the text between.
+    Growing an array copies it, so lengths are added up within parts of ``PART`` matches and
+    then over the parts: the time stays close to the number of matches.
+    """
+    length = lambda x: F.length(x["gap"]) + F.length(x["whole"])
+    count = F.floor((F.size(matches) - 1) / PART).cast("int")
+    parts = F.transform(F.sequence(F.lit(0), count), lambda i: F.slice(matches, i * PART + 1, PART))
+    sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda total, x: total + length(x)))
+
+    def located(part, first):
+        return F.zip_with(part, _added(part, length), lambda x, at: F.struct(
+            (first + at + F.length(x["gap"])).alias("start"), F.lit(kind).alias("kind"),
+            (first + at + length(x)).alias("end"), x["value"].alias("value"),
+        ))
+
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(matches.isNotNull(), F.flatten(F.zip_with(parts, _added(sizes, lambda n: n), located))).otherwise(none)
 
 
 def _listed(spans: Column) -> Column:
@@ -76,13 +93,16 @@ def secrets(
         F.col(text_col).cast("string").alias("text"),
         F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
+    ).select(
+        "id", "repository", "owner", _matches(text, ASSIGN, 2).alias("assign"), _matches(text, ACCESS).alias("access"),
+        _matches(text, HEX).alias("hex"), _matches(text, TOKEN).alias("token"),
     ).select(
         "id", "repository", "owner",
-        F.filter(_spans(text, 0, ASSIGN, 2), lambda s: F.length(s["value"]) >= 6).alias("assign"),
-        _spans(text, 1, ACCESS).alias("access"),
-        _spans(text, 2, HEX).alias("hex"),
+        F.filter(_spans(F.col("assign"), 0), lambda s: F.length(s["value"]) >= 6).alias("assign"),
+        _spans(F.col("access"), 1).alias("access"),
+        _spans(F.col("hex"), 2).alias("hex"),
         F.filter(
-            _spans(text, 3, TOKEN), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
+            _spans(F.col("token"), 3), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
         ).alias("token"),
     )
     rows = rows.select(
