@@ -75,7 +75,8 @@ class Encoder:
             return [text]
         if self.lower and "\u03a3" not in text and "<|" not in text:
             text = text.lower()  # not for sigma, whose lower case depends on its place
-        if not MARKS_IN_A_ROW.search(text):
+        # The lower case of a dotted capital I ends in a mark.
+        if "\u0130" not in text and not MARKS_IN_A_ROW.search(text):
             for mark in ".,":
                 text = text.replace(f"{mark} ", f" {mark} ").replace(f"{mark}\n", f" {mark}\n")
         return text.split()
