@@ -22,9 +22,9 @@ from fitspark.llm import (
 )
 from fitspark.llm.common import table
 
-# The largest share of words that one value may have in the training mix. Languages and
-# topics have no limit: their documents are kept at the rate of their source.
-LIMITS = {"source": 0.25}
+# The largest share of words that one source, language or topic may have in the training
+# mix. All three are met together; classes below their limit are not lowered on purpose.
+LIMITS = {"source": 0.25, "lang": 0.5, "topic": 0.9}
 
 
 def tokenizer_path() -> str:

@@ -18,7 +18,9 @@ def _count(text: Column, *characters: str) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return _count(text, " ", "\n") + 1
+    """Words by the white space between them, or a sixth of the bytes where that is more, as in
+    scripts that don't part words."""
+    return F.greatest(_count(text, " ", "\n") + 1, F.floor(F.octet_length(text) / 6))
 
 
 def topic(text: Column) -> Column:
@@ -121,7 +123,7 @@ def mix(
     A document is kept with a probability in proportion to the factor of its cell; the
     largest factor keeps all its documents, which makes the sample as large as the
     targets allow. The draw is a hash of id and text: it is the same on every run, and
-    repeated rows share their fate. Words are counted by the spaces and line ends. Null and empty texts have no weight and are dropped.
+    repeated rows share their fate. Null and empty texts have no weight and are dropped.
 
     Returns the columns of ``docs`` plus ``keep_probability``.
     """

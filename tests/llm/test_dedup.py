@@ -170,3 +170,12 @@ def test_dual_traversal_keeps_every_link():
     for i, j in embedding_dedup.dual_traversal(x, x, 0.95):
         seen[np.ix_(i, j)] += 1
     assert seen.max() == 1 and seen[x @ x.T >= 0.95].all() and seen.mean() < 0.8
+
+
+@pytest.mark.parametrize("first", [0, 10**17, 4 * 10**18])
+def test_a_chain_of_vectors_is_one_group_whatever_its_ids(spark, first):
+    angles = np.random.default_rng(2).permutation(60) * 0.1  # neighbours link, and the chain doesn't close
+    rows = [(first + 7 * i, [float(np.cos(a)), float(np.sin(a)), float(a)]) for i, a in enumerate(angles)]
+    rows.append((5, [1.0, 0.0]))  # another length
+    got = {r.id: r.component for r in embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert got == {i: 5 if i == 5 else first for i, _ in rows}

@@ -16,3 +16,12 @@ def test_stages_keep_the_columns_and_pack_what_is_left(spark):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == before
     assert packed.groupBy("sequence").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
+def test_one_row_is_left_of_copies_and_of_repeated_rows(spark):
+    text = " ".join(f"word{i}" for i in range(300))
+    near = text + " more"
+    rows = [(1, text), (1, text), (1, text), (2, near), (3, text), (4, "another text altogether"), (4, "another text altogether")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(r.doc_id for r in kept) == [1, 4]

@@ -6,6 +6,8 @@ import zlib
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from fitspark.llm import language_id, mixing, nearest, packing, secret_scan, sharding
 from fitspark.llm.jobs import LIMITS
 
@@ -28,6 +30,12 @@ def test_spans_match_a_plain_scan(spark):
         assert got[i] == sorted(want)
 
 
+def test_positions_stay_right_over_thousands_of_matches(spark):
+    text = "é token=abcdef1 " * 3001  # made up for the test
+    found = secret_scan.secrets(spark.createDataFrame([(1, text, "s", "en")], SCHEMA)).first().base
+    assert [(s.start, s.end) for s in found] == [(16 * i + 2, 16 * i + 15) for i in range(3001)]
+
+
 def test_ownership_parts_examples_from_live_values(spark):
     # Made-up credentials: one that everybody copied, one that a single owner holds.
     example, live = "EXAMPLE0KEY0from0the0manual", "Zq9-unique-value-77-of-one"
@@ -152,6 +160,26 @@ def test_only_a_source_above_the_limit_is_lowered(spark):
     assert mixing.mix(even.limit(0), mixing.limited(even.limit(0), LIMITS)).count() == 0
 
 
+def test_sources_languages_and_topics_are_held_together(spark):
+    # The large source, language and topic overlap only in part, so each limit disturbs the others.
+    prose, table = "some words here " * 20, "a|b|c| d\n" * 20
+    rows = []
+    for i in range(12000):
+        hot = i % 5 < 2
+        lang = "en" if i % 10 < 7 else "de" if hot else ("fr", None)[i % 2]
+        rows.append((i, table if i % 33 == 0 or (not hot and i % 29 == 0) else prose, "hot" if hot else f"s{i % 40}", lang))
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("topic", mixing.topic(F.col("text")))
+    mixed = mixing.mix(docs, mixing.limited(docs, LIMITS)).withColumn("words", mixing._words(F.col("text"))).toPandas()
+    share = lambda column, value: mixed["words"][mixed[column] == value].sum() / mixed["words"].sum()
+    assert abs(share("source", "hot") - 0.25) < 0.02 and abs(share("lang", "en") - 0.5) < 0.02
+    assert abs(share("topic", "prose") - 0.9) < 0.02
+
+
+def test_texts_without_spaces_have_weight(spark):
+    row = spark.createDataFrame([("汉" * 600, "word " * 600)], "a string, b string").select(mixing._words(F.col("a")), mixing._words(F.col("b"))).first()
+    assert row[0] == 300 and row[1] == 601
+
+
 def test_values_without_a_target_keep_their_share(spark):
     langs = ["en", "en", "en", "de", "de", "de", "it", None]
     df = spark.createDataFrame([(i, "some words here " * 20, "s", langs[i % 8]) for i in range(8000)], SCHEMA)
@@ -182,3 +210,10 @@ def test_nearest_reaches_high_recall_and_exact_scores(spark):
     few = nearest.nearest(df.limit(5), df.limit(1)).toPandas()
     assert len(few) == 4
     assert nearest.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_queries_find_vectors_of_their_own_length(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)] + [(100 + i, [float(i), 1.0, 2.0]) for i in range(3)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest(df, df.where("vec_id in (5, 100)"), k=2).collect()
+    assert sorted((r.query_id, r.rank, r.id) for r in got) == [(5, 1, 29), (5, 2, 28), (100, 1, 101), (100, 2, 102)]
