@@ -27,10 +27,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies, and one row
+    of each document that is there several times."""
     groups = simhash.near_duplicates(docs)
     copies = stored(groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct(), "near_copies")
-    return join_by_size(docs, copies, "doc_id", "left_anti").select(docs.columns)
+    kept = join_by_size(docs, copies, "doc_id", "left_anti")
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    once = join_by_size(kept, repeated, "doc_id", "left_anti")
+    return once.unionByName(join_by_size(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
