@@ -24,7 +24,7 @@ from fitspark.llm.common import table
 
 # The largest share of words that one source, language or topic may have in the training
 # mix. All three are met together; classes below their limit are not lowered on purpose.
-LIMITS = {"source": 0.25, "lang": 0.5, "topic": 0.9}
+LIMITS = {"source": 0.25, "lang": 0.5, "topic": 0.6}
 
 
 def tokenizer_path() -> str:

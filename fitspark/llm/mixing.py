@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fitspark.llm.common import stored
 
 OTHER = "other"
+LEAST_REST = 0.25
 
 
 def _count(text: Column, *characters: str) -> Column:
@@ -63,8 +64,9 @@ def hold(weights: dict[str, float], total: float, limit: float) -> dict[str, flo
     """Target shares that hold every class to ``limit`` and lower no other class.
 
     ``weights`` has the heaviest classes, at least ``1 / limit`` of them if there are so
-    many; ``total`` is the weight of all. Where the classes are too few to hold them all
-    to the limit, none is lowered.
+    many; ``total`` is the weight of all. Where the classes below the limit weigh less than
+    ``LEAST_REST`` of all, they are too few to fill the mix, and none is lowered: most of
+    the corpus would go for the sake of a small part.
     """
     held: dict[str, float] = {}
     rest = total
@@ -73,7 +75,7 @@ def hold(weights: dict[str, float], total: float, limit: float) -> dict[str, flo
             break
         held[name] = limit
         rest -= weight
-    if rest <= 0:
+    if rest < LEAST_REST * total:
         return {OTHER: 1.0}
     return {**held, OTHER: 1 - len(held) * limit}
 

@@ -162,17 +162,21 @@ def test_only_a_source_above_the_limit_is_lowered(spark):
 
 def test_sources_languages_and_topics_are_held_together(spark):
     # The large source, language and topic overlap only in part, so each limit disturbs the others.
-    prose, table = "some words here " * 20, "a|b|c| d\n" * 20
+    prose, table = "some words here " * 20, "a|b |c | d \n" * 20
     rows = []
     for i in range(12000):
         hot = i % 5 < 2
         lang = "en" if i % 10 < 7 else "de" if hot else ("fr", None)[i % 2]
-        rows.append((i, table if i % 33 == 0 or (not hot and i % 29 == 0) else prose, "hot" if hot else f"s{i % 40}", lang))
+        rows.append((i, table if i % 7 < 2 or (hot and i % 11 == 0) else prose, "hot" if hot else f"s{i % 40}", lang))
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("topic", mixing.topic(F.col("text")))
     mixed = mixing.mix(docs, mixing.limited(docs, LIMITS)).withColumn("words", mixing._words(F.col("text"))).toPandas()
     share = lambda column, value: mixed["words"][mixed[column] == value].sum() / mixed["words"].sum()
     assert abs(share("source", "hot") - 0.25) < 0.02 and abs(share("lang", "en") - 0.5) < 0.02
-    assert abs(share("topic", "prose") - 0.9) < 0.02
+    assert abs(share("topic", "prose") - 0.6) < 0.02
+
+
+def test_a_class_that_fills_the_corpus_is_not_lowered():
+    assert mixing.hold({"a": 97, "b": 3}, 100, 0.6) == {"other": 1.0}
 
 
 def test_texts_without_spaces_have_weight(spark):
