@@ -102,7 +102,7 @@ def test_running_values_stay_within_their_group(spark, inclusive):
 def test_personal_bests_equal_a_walk_through_all_runs(spark, small_slices, scale):
     workouts = spark.read.parquet(f"{data_dir(scale)}/workouts.parquet")
     runs = defaultdict(list)
-    for r in summaries.banded_runs(workouts).collect():
+    for r in summaries.banded_runs(workouts, "id").collect():
         runs[r.band, r.distance_units].append((r.start_ts, r.pace, r.id is None, r.id))
     want = []
     for group, rows in runs.items():
