@@ -19,7 +19,7 @@ from fitspark.functions.text import blank_nulls as blank_nulls_of
 from fitspark.functions.text import format_datetimes as format_datetimes_of
 from fitspark.functions.text import stamp_created_at as stamp
 from fitspark.functions.times import parse_utc
-from fitspark.operators import edits, overlaps, quality, routes, runs, summaries
+from fitspark.operators import courses, edits, overlaps, quality, routes, runs, summaries, units
 from fitspark.operators.classify import classify as classify_elements
 from fitspark.operators.classify import first_valid_wins as first_valid
 from fitspark.operators.classify import import_counts, new_workouts as new_of
@@ -165,6 +165,15 @@ def overlapping_workouts(spark, folder):
     return overlaps.overlapping_workouts(_workouts(spark, folder))
 
 
+def standard_units(spark, folder):
+    """Workouts in common units, written with a count of the values in unknown units."""
+    root = scratch_dir(spark, "standard-units")
+    units.standard_units(_workouts(spark, folder)).write.parquet(f"{root}/workouts")
+    converted = spark.read.parquet(f"{root}/workouts")
+    units.unknown_unit_counts(converted).write.parquet(f"{root}/unknown_units")
+    return converted
+
+
 def run_dashboard_feed(spark, folder):
     from fitspark.plans.dashboard import write_feed
     return write_feed(_series(spark, folder), scratch_dir(spark, "dashboard"))
@@ -262,6 +271,10 @@ def activity_map(spark, folder):
     return routes.activity_map(_points(spark, folder))
 
 
+def repeated_courses(spark, folder):
+    return courses.repeated_courses(_points(spark, folder))
+
+
 # --- payload ingest ---------------------------------------------------------------
 
 def _payloads(spark, folder):
@@ -442,6 +455,19 @@ def sync_if_changed(spark, folder):
     )
 
 
+def apply_edits(spark, folder):
+    from fitspark.plans.revisions import apply_edits as apply
+    return apply(_payloads(spark, folder), _store(spark, folder), WorkoutStore(spark, scratch_dir(spark, "edited-store")))
+
+
+def erase_workouts(spark, folder):
+    from fitspark.plans.revisions import erase_workouts as erase
+    root = scratch_dir(spark, "erased-store")
+    ids = table(spark, folder, "workout_requests").select("workout_id")
+    return erase(ids, _payloads(spark, folder), _store(spark, folder), WorkoutStore(spark, f"{root}/store"),
+                 f"{root}/payloads", f"{root}/snapshot")
+
+
 def write_jdbc(spark, folder, url, table_name, properties=None):
     """Append the stored workouts to a database table over JDBC (a live database is
     needed, so this job returns nothing and is run by hand)."""
