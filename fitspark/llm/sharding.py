@@ -15,13 +15,32 @@ COORDINATE_BITS = 20
 TIE_BITS = 40
 STEP_BITS = 15  # of a cut that one pass over the points fixes
 SLOTS_AT_A_TIME = 250_000
+LARGE = 0.125  # share of a shard from which a group of equal texts is placed by itself
 
 
-def _cuts(points: DataFrame, leaves: dict[int, int]) -> list[tuple[int, int, int]]:
+def _homes(groups: list[tuple[int, int]], shard_bytes: float, shards: int) -> tuple[list[tuple], list[float]]:
+    """Places for large groups of equal texts, and the room that is left in every shard.
+
+    Largest first, each group (text, bytes) goes whole to the emptiest shard. One that no
+    shard has room for is cut into small pieces instead. Gives (text, home, pieces), with
+    home NULL for cut groups.
+    """
+    room, places = [shard_bytes] * shards, []
+    for text, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        home = max(range(shards), key=lambda s: (room[s], -s))
+        if size <= room[home]:
+            room[home] -= size
+            places.append((text, home, 1))
+        else:
+            places.append((text, None, math.ceil(size / (shard_bytes * LARGE))))
+    return places, room
+
+
+def _cuts(points: DataFrame, leaves: dict[int, int], room: list[float]) -> list[tuple[int, int, int]]:
     """(node, dimension, cut) for every node that still holds several leaves.
 
-    The cut is the weighted quantile of the node's widest dimension that leaves each side
-    its share of leaves. It is found digit by digit: each pass sums the weights of at most
+    The cut is the weighted quantile of the node's widest dimension that gives each side
+    the share of bytes that its leaves have room for. It is found digit by digit: each pass sums the weights of at most
     32,768 intervals a node and keeps the interval in which the quantile lies.
     """
     widths = points.groupBy("node").agg(
@@ -32,7 +51,8 @@ def _cuts(points: DataFrame, leaves: dict[int, int]) -> list[tuple[int, int, int
     for row in widths:
         if leaves[row["node"]] > 1:
             dimension = max(range(DIMENSIONS), key=lambda d: (row[f"w{d}"], -d))
-            share = (leaves[row["node"]] // 2) / leaves[row["node"]]
+            node, n = row["node"], leaves[row["node"]]
+            share = sum(room[node : node + n // 2]) / (sum(room[node : node + n]) or 1.0)
             open_nodes.append([row["node"], dimension, 0, float(row["weight"]) * share])
     spark = points.sparkSession
     for shift in range(COORDINATE_BITS + TIE_BITS - STEP_BITS, -1, -STEP_BITS):
@@ -68,7 +88,6 @@ def shard(
     id_col: str = "doc_id",
     text_col: str = "text",
     metadata: tuple[str, str] = ("source", "lang"),
-    together: float = 0.125,
 ) -> DataFrame:
     """Put every document into one of ``shards`` shards of near-equal bytes.
 
@@ -76,8 +95,8 @@ def shard(
     dimension (text size and the two ``metadata`` columns) until each leaf holds one
     shard's bytes. Documents that agree in a dimension are ordered by a hash of the text,
     so a source with a third of all rows is cut like any other range. Equal texts stay
-    in one shard, unless together they exceed the share ``together`` of a shard; such a
-    group is cut into pieces of at most that size.
+    in one shard: groups above an eighth of a shard are placed first, and the tree fills the
+    room they leave. Only a group that no shard has room for is cut.
 
     Columns: ``id``, ``size`` (UTF-8 bytes plus one; null text: one), ``text_crc32``,
     ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 within the shard, by
@@ -99,19 +118,19 @@ def shard(
         "sizes",
     )
     total = rows.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).first()
-    limit = max(1.0, (total["bytes"] or 0) / shards * together)
-    # At most shards / together texts exceed the limit, so their list is short.
-    large = rows.groupBy("text").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit).select(
-        "text", F.ceil(F.col("bytes") / limit).cast("int").alias("pieces")
-    )
-    rows = rows.join(F.broadcast(large), "text", "left").withColumn(
+    shard_bytes = max(1.0, (total["bytes"] or 0) / shards)
+    # At most shards / LARGE texts are that large, so their list is short.
+    large = rows.groupBy("text").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > shard_bytes * LARGE)
+    places, room = _homes([tuple(r) for r in large.collect()], shard_bytes, shards)
+    places = docs.sparkSession.createDataFrame(places, "text long, home int, pieces int")
+    rows = rows.join(F.broadcast(places), "text", "left").withColumn(
         "piece", F.when(F.col("pieces").isNull(), 0).otherwise(F.expr("pmod(xxhash64(id, text_crc32), pieces)")).cast("int")
     )
     tie = F.shiftrightunsigned(F.xxhash64("text", "piece"), 64 - TIE_BITS)
     size = F.least(F.floor(F.log2(F.min("size").cast("double")) * (1 << 14)), F.lit((1 << COORDINATE_BITS) - 1))
     placed = lambda c: F.shiftleft(c.cast("long"), TIE_BITS) + tie
     points = stored(
-        rows.groupBy("text", "piece").agg(
+        rows.where("home is null").groupBy("text", "piece").agg(
             F.sum("size").alias("weight"), size.alias("c0"), F.min("c1").alias("c1"), F.min("c2").alias("c2")
         ).select(
             "text", "piece", "weight", F.lit(0).alias("node"),
@@ -122,7 +141,7 @@ def shard(
     # Nodes are named by their first leaf, so the last names are the shards.
     leaves = {0: shards}
     for _ in range(math.ceil(math.log2(shards))):
-        cuts = _cuts(points, leaves)
+        cuts = _cuts(points, leaves, room)
         for node, *_rest in cuts:
             left = leaves[node] // 2
             leaves[node], leaves[node + left] = left, leaves[node] - left
@@ -136,7 +155,12 @@ def shard(
             "node", F.when(key > F.col("cut"), F.col("node") + F.col("left")).otherwise(F.col("node"))
         ).drop("dimension", "cut", "left")
     homes = points.select("text", "piece", F.col("node").alias("shard"))
-    placed_rows = stored(rows.join(homes, ["text", "piece"]).select("id", "size", "text_crc32", "shard"), "placed")
+    columns = ["id", "size", "text_crc32", "shard"]
+    placed_rows = stored(
+        rows.where("home is null").join(homes, ["text", "piece"]).select(*columns)
+        .unionAll(rows.where("home is not null").withColumn("shard", F.col("home")).select(*columns)),
+        "placed",
+    )
 
     # Numbering: within parts of a shard, then shifted by the rows of the parts before.
     parts = max(1, math.ceil((total["rows"] or 0) / SLOTS_AT_A_TIME))

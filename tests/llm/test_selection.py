@@ -68,6 +68,17 @@ def test_shards_are_balanced_whole_and_numbered(spark):
     assert sharding.shard(spark.createDataFrame([], SCHEMA), 16).count() == 0
 
 
+def test_equal_texts_stay_together_if_a_shard_has_room(spark):
+    texts = [("a" * 99, 700), ("b" * 99, 300), ("c" * 99, 150), ("d" * 99, 2500)]  # a shard has about 735 of them
+    rows = [text for text, n in texts for _ in range(n)] + [f"{i:099d}" for i in range(8110)]
+    out = sharding.shard(spark.createDataFrame([(i, t, f"s{i % 7}", None) for i, t in enumerate(rows)], SCHEMA), 16).toPandas()
+    sizes = out.groupby("shard")["size"].sum()
+    assert len(sizes) == 16 and sizes.max() < 1.1 * sizes.min()
+    shards_of = out.groupby("text_crc32")["shard"].nunique()
+    assert [shards_of[zlib.crc32(t.encode())] for t, _ in texts[:3]] == [1, 1, 1]
+    assert (shards_of > 1).sum() == 1 and sorted(out["id"]) == list(range(len(rows)))
+
+
 def test_sweep_is_best_fit():
     rng = random.Random(3)
     for _ in range(30):
