@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,6 +19,13 @@ SLOTS_AT_A_TIME = 250_000
 LARGE = 0.125  # share of a shard from which a group of equal texts is placed by itself
 
 
+def _short_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A few rows as a table. Spark reads them from a literal, so no Python worker starts."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+
+
 def _homes(groups: list[tuple[int, int]], shard_bytes: float, shards: int) -> tuple[list[tuple], list[float]]:
     """Places for large groups of equal texts, and the room that is left in every shard.
 
@@ -58,7 +66,7 @@ def _cuts(points: DataFrame, leaves: dict[int, int], room: list[float]) -> list[
     for shift in range(COORDINATE_BITS + TIE_BITS - STEP_BITS, -1, -STEP_BITS):
         if not open_nodes:
             break
-        known = spark.createDataFrame([tuple(n) for n in open_nodes], "node int, dimension int, low long, want double")
+        known = _short_table(spark, open_nodes, "node int, dimension int, low long, want double")
         key = F.element_at(F.array(*[f"k{d}" for d in range(DIMENSIONS)]), F.col("dimension") + 1)
         sums = (
             points.join(F.broadcast(known), "node")
@@ -122,7 +130,7 @@ def shard(
     # At most shards / LARGE texts are that large, so their list is short.
     large = rows.groupBy("text").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > shard_bytes * LARGE)
     places, room = _homes([tuple(r) for r in large.collect()], shard_bytes, shards)
-    places = docs.sparkSession.createDataFrame(places, "text long, home int, pieces int")
+    places = _short_table(docs.sparkSession, places, "text long, home int, pieces int")
     rows = rows.join(F.broadcast(places), "text", "left").withColumn(
         "piece", F.when(F.col("pieces").isNull(), 0).otherwise(F.expr("pmod(xxhash64(id, text_crc32), pieces)")).cast("int")
     )
@@ -147,8 +155,8 @@ def shard(
             leaves[node], leaves[node + left] = left, leaves[node] - left
         if not cuts:
             break
-        halves = docs.sparkSession.createDataFrame(
-            [(n, d, cut, leaves[n]) for n, d, cut in cuts], "node int, dimension int, cut long, left int"
+        halves = _short_table(
+            docs.sparkSession, [(n, d, cut, leaves[n]) for n, d, cut in cuts], "node int, dimension int, cut long, left int"
         )
         key = F.element_at(F.array(*[f"k{d}" for d in range(DIMENSIONS)]), F.col("dimension") + 1)
         points = points.join(F.broadcast(halves), "node", "left").withColumn(
