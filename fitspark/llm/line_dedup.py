@@ -142,7 +142,8 @@ def dedup_lines(
     line of the corpus lies within one inserted, deleted or replaced word, even where
     that earlier line goes too; so the first line of every chain stays.
 
-    Returns all columns of ``docs`` with the text rewritten, plus ``lines_removed``. A
+    Returns all columns of ``docs`` with the text rewritten, plus ``lines_removed``, which
+    replaces that of an earlier run. A
     null text stays null and an empty one empty. Rows that repeat both id and text are
     treated alike: they keep the same lines.
     """
@@ -177,6 +178,6 @@ def dedup_lines(
     )
     out = join_by_size(docs.withColumn("__document", document), removed, "__document", "left", "size(__gone)")
     return out.select(
-        *[F.when(F.col("__gone").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(c) for c in docs.columns],
+        *[F.when(F.col("__gone").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "lines_removed"],
         F.coalesce(F.size("__gone"), F.lit(0)).alias("lines_removed"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from itertools import combinations
 
@@ -116,6 +117,18 @@ def near_pairs(prints: DataFrame, distance: int = 4, groups: int = 7) -> DataFra
     ).select(F.col("a.fingerprint").alias("a"), F.col("b.fingerprint").alias("b"))
 
 
+def grid_groups(prints: int, distance: int) -> int:
+    """The number of segment groups at which a fingerprint has least work to expect.
+
+    More groups give smaller cells, but each fingerprint enters more of them. A segment
+    count of random bits carries 1.5 bits of information.
+    """
+    def work(groups: int) -> float:
+        return math.comb(groups, distance) * (1 + prints / 2 ** (32 * 1.5 * (groups - distance) / groups))
+
+    return min(range(distance + 3, max(distance + 4, 17)), key=work)
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, distance: int = 4
 ) -> DataFrame:
@@ -123,13 +136,15 @@ def near_duplicates(
 
     Columns: ``id``, ``fingerprint`` (signed long), ``component``. Documents link when
     their fingerprints differ in at most ``distance`` bits; equal fingerprints are
-    matched as one, so a large group of copies costs one row. Null and empty texts have
+    matched as one, so a large group of copies costs one row. The grid gets finer with the
+    number of fingerprints. Null and empty texts have
     fingerprint 0 and link like any other. Repeated rows stay repeated. A null id keeps
     its row, and is never the smallest id of a component unless all its ids are null.
     """
     prints = stored(fingerprints(docs, id_col, text_col, words), "fingerprints")
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    linked = stored(components(near_pairs(classes.select("fingerprint"), distance)), "components")
+    groups = grid_groups(prints.select("fingerprint").distinct().count(), distance)
+    linked = stored(components(near_pairs(classes.select("fingerprint"), distance, groups)), "components")
     classes = classes.join(linked, classes["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("class")
     )

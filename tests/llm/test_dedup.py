@@ -66,6 +66,8 @@ def test_lines_of_odd_rows(spark):
     want = [(1, None, 1), (2, "", 1), rows[2] + (1,), rows[3] + (1,), (None, "x y z u v", 1), (4, "", 1), rows[6] + (1,)]
     assert got == sorted(want, key=str)
     assert line_dedup.dedup_lines(df.limit(0)).count() == 0
+    again = line_dedup.dedup_lines(line_dedup.dedup_lines(df))
+    assert again.columns == [*df.columns, "lines_removed"] and {r.lines_removed for r in again.collect()} == {0}
 
 
 def test_fingerprint_follows_its_definition():
@@ -79,7 +81,13 @@ def test_fingerprint_follows_its_definition():
     assert simhash.fingerprint(None) == simhash.fingerprint(" \n") == 0
 
 
-def test_near_fingerprints_are_all_found(spark):
+def test_grid_gets_finer_with_the_corpus():
+    groups = [simhash.grid_groups(10**n, 4) for n in range(4, 13)]
+    assert groups == sorted(groups) and groups[0] == 7 and groups[-1] > 10
+
+
+@pytest.mark.parametrize("groups", [7, 12])
+def test_near_fingerprints_are_all_found(spark, groups):
     rng = random.Random(2)
     values = {rng.getrandbits(64) for _ in range(80)} | {0, 2**64 - 1}
     for v in list(values):
@@ -88,7 +96,7 @@ def test_near_fingerprints_are_all_found(spark):
                 v ^= 1 << bit
             values.add(v)
     signed = sorted(int(np.uint64(v).view(np.int64)) for v in values)
-    pairs = simhash.near_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint long"))
+    pairs = simhash.near_pairs(spark.createDataFrame([(v,) for v in signed], "fingerprint long"), groups=groups)
     want = {(a, b) for i, a in enumerate(signed) for b in signed[i + 1 :] if ((a ^ b) & (2**64 - 1)).bit_count() <= 4}
     got = [tuple(r) for r in pairs.collect()]
     assert len(got) == len(set(got)) and set(got) == want
