@@ -19,7 +19,7 @@ from fitspark.functions.text import blank_nulls as blank_nulls_of
 from fitspark.functions.text import format_datetimes as format_datetimes_of
 from fitspark.functions.text import stamp_created_at as stamp
 from fitspark.functions.times import parse_utc
-from fitspark.operators import courses, edits, overlaps, quality, routes, runs, summaries, units
+from fitspark.operators import courses, edits, lines, overlaps, quality, routes, runs, summaries, units
 from fitspark.operators.classify import classify as classify_elements
 from fitspark.operators.classify import first_valid_wins as first_valid
 from fitspark.operators.classify import import_counts, new_workouts as new_of
@@ -275,6 +275,15 @@ def repeated_courses(spark, folder):
     return courses.repeated_courses(_points(spark, folder))
 
 
+def track_lines(spark, folder):
+    """Tracks as short lines, also written as GeoJSON features for a map."""
+    root = scratch_dir(spark, "track-lines")
+    lines.track_lines(_points(spark, folder)).write.parquet(f"{root}/lines")
+    found = spark.read.parquet(f"{root}/lines")
+    lines.map_features(found).write.text(f"{root}/map")
+    return found
+
+
 # --- payload ingest ---------------------------------------------------------------
 
 def _payloads(spark, folder):
