@@ -22,6 +22,13 @@ ANCHOR_ROUNDS = 2
 BLOCK_EVERY = 4  # rounds between the levels whose symbols are compared
 REMEMBERED = 500_000
 
+# Common symbols and windows are found in a sample of documents. They only take a shorter
+# way to the same result, so none of these numbers changes what is removed.
+SAMPLED_DOCUMENTS = 20_000
+SAMPLED_SHARE = 1 / 64
+COMMON_SHARE = 1 / 2000
+COMMON_NAMES = 100_000
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A bijective scrambling of 64-bit values."""
@@ -129,6 +136,14 @@ class Parse:
         table = np.stack(levels)
         return np.minimum(table[level, begin], table[level, end - (1 << level)])
 
+    def keys(self, windows: np.ndarray, window: int) -> np.ndarray:
+        """One name for the words of each window."""
+        weights = mix(np.arange(1, window + 1, dtype=np.uint64)) | np.uint64(1)
+        key = np.zeros(len(windows), np.uint64)
+        for j in range(window):
+            key += self.words[windows + j] * weights[j]
+        return mix(key)
+
     def blocks(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Name, start, end and text of the symbols of ``window`` words or more on the
         compared levels, up to the symbol that stands for a whole text. Names are odd."""
@@ -145,29 +160,82 @@ class Parse:
             self.name_pairs()
 
 
-def _symbols(batches, window: int):
+class Common:
+    """Names that many documents hold, each with the smallest id of a document known to
+    hold it. Every name is held by two documents or more."""
+
+    def __init__(self, names: np.ndarray, first: np.ndarray):
+        order = names.argsort()
+        self.names, self.first = names[order], first[order]
+
+    def known(self, names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which names are common, and which of them an earlier document holds for certain."""
+        if not len(self.names):
+            return np.zeros(len(names), bool), np.zeros(len(names), bool)
+        at = np.searchsorted(self.names, names) % len(self.names)
+        common = self.names[at] == names
+        return common, common & (self.first[at] < ids)
+
+
+def _own_symbols(parse: Parse, windows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors and blocks of some texts, and the text that each belongs to."""
+    text = np.searchsorted(parse.first, windows, "right") - 1
+    anchors = parse.anchors(windows, window)
+    new = np.ones(len(anchors), bool)
+    new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+    names, _, _, owners = parse.blocks(window)
+    return np.concatenate([anchors[new], names]), np.concatenate([text[new], owners])
+
+
+def _symbols(batches, window: int, common: Common):
+    """Symbols of each document. ``alone`` is set on those that need no comparison."""
+    import pyarrow as pa
+
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        parse = Parse(batch.column(1).to_pylist())
+        names, owners = _own_symbols(parse, parse.windows(window), window)
+        owner = ids[owners].astype(np.int64)
+        shared, later = common.known(names, owner)
+        alone = later | shared & (names & np.uint64(1) == 0)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(names.view(np.int64)), pa.array(owner), pa.array(owner, mask=~alone)], ["symbol", "id", "alone"]
+        )
+
+
+def _all_names(batches, window: int):
+    """Symbols and windows of each document."""
     import pyarrow as pa
 
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         parse = Parse(batch.column(1).to_pylist())
         windows = parse.windows(window)
-        text = np.searchsorted(parse.first, windows, "right") - 1
-        anchors = parse.anchors(windows, window)
-        new = np.ones(len(anchors), bool)
-        new[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
-        names, _, _, owners = parse.blocks(window)
-        names, owners = np.concatenate([anchors[new], names]), np.concatenate([text[new], owners])
+        keys, text = parse.keys(windows, window), np.searchsorted(parse.first, windows, "right") - 1
+        names, owners = _own_symbols(parse, windows, window)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names.view(np.int64)), pa.array(ids[owners].astype(np.int64))], ["symbol", "id"]
+            [pa.array(np.concatenate([keys, names]).view(np.int64)), pa.array(ids[np.concatenate([text, owners])].astype(np.int64))],
+            ["name", "id"],
         )
 
 
-def _repeats(batches, window: int):
+def common_names(compared: DataFrame, documents: int, window: int) -> Common:
+    """The commonest symbols and windows of a sample of ``documents`` documents."""
+    share = min(SAMPLED_SHARE, SAMPLED_DOCUMENTS / max(documents, 1))
+    least = max(3, int(documents * share * COMMON_SHARE))
+    sample = compared.select("id", "text").where(F.expr("pmod(xxhash64(id), 1000000000)") < int(share * 1e9))
+    found = (
+        sample.mapInArrow(lambda b: _all_names(b, window), "name long, id long")
+        .groupBy("name").agg(F.count("*").alias("n"), F.min("id").alias("first"), F.max("id").alias("last"))
+        .where(f"n >= {least} and first < last").orderBy(F.desc("n"), "name").limit(COMMON_NAMES).select("name", "first").toPandas()
+    )
+    return Common(found["name"].to_numpy(np.int64).view(np.uint64), found["first"].to_numpy(np.int64))
+
+
+def _repeats(batches, window: int, common: Common):
     """Passages to remove for certain, and the windows that still have to be compared."""
     import pyarrow as pa
 
-    weights = mix(np.arange(1, window + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         ids, crcs = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         parse = Parse(batch.column(2).to_pylist())
@@ -186,19 +254,28 @@ def _repeats(batches, window: int):
         np.add.at(depth, end[old] - window + 1, -1)
         open_ &= np.cumsum(depth)[windows] == 0
         windows, text = windows[open_], text[open_]
-        key = np.zeros(len(windows), np.uint64)
-        for j in range(window):
-            key += parse.words[windows + j] * weights[j]
-        at = np.concatenate([windows, start[old]])
-        owner = np.concatenate([text, texts[old]])
+        keys = parse.keys(windows, window)
+        later = common.known(keys, ids[text])[1]
+        # Windows of an earlier document that follow each other are one passage.
+        passed, passed_text = windows[later], text[later]
+        begins = np.ones(len(passed), bool)
+        begins[1:] = (np.diff(passed) > 1) | (np.diff(passed_text) > 0)
+        at = np.flatnonzero(begins)
+        passage = np.diff(np.append(at, len(passed))) + window - 1
+        keys, windows, text = keys[~later], windows[~later], text[~later]
+        certain_start = np.concatenate([start[old], passed[at]])
+        owner = np.concatenate([text, texts[old], passed_text[at]])
+        first_word = np.concatenate([windows, certain_start])
+        spread = mix(ids[owner[len(windows) :]].astype(np.int64).view(np.uint64) + mix(certain_start.astype(np.uint64)))
+        lengths = np.concatenate([np.full(len(windows), window), (end - start)[old], passage])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.concatenate([mix(key), mix(names[old] + start[old].astype(np.uint64))]).view(np.int64)),
+                pa.array(np.concatenate([keys, spread]).view(np.int64)),
                 pa.array(ids[owner].astype(np.int64)),
                 pa.array(crcs[owner].astype(np.int32)),
-                pa.array((at - parse.first[owner]).astype(np.int32)),
-                pa.array(np.concatenate([np.full(len(windows), window), (end - start)[old]]).astype(np.int32)),
-                pa.array(np.concatenate([np.zeros(len(windows), bool), np.ones(int(old.sum()), bool)])),
+                pa.array((first_word - parse.first[owner]).astype(np.int32)),
+                pa.array(lengths.astype(np.int32)),
+                pa.array(np.arange(len(owner)) >= len(windows)),
             ],
             ["key", "id", "crc", "start", "length", "certain"],
         )
@@ -264,6 +341,10 @@ def dedup_passages(
     empty texts have no words. Rows without an id keep all words and remove none. Rows
     with one id never remove from each other. Texts that repeat as a whole are compared
     once.
+
+    Symbols and windows that a large share of all documents hold are looked up in a small
+    table, found in a sample, of a document that holds them. Later documents need no
+    comparison then, so that only the few documents before it meet in one task.
     """
     text_batches(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).withColumn(
@@ -278,15 +359,16 @@ def dedup_passages(
         "id", F.hash("text").alias("crc"), "text", F.coalesce(F.col("id") > F.col("first"), F.lit(False)).alias("copy")
     )
     compared = texts.where("id is not null and text is not null and not copy")
-    by_symbol = Window.partitionBy("symbol")
+    common = common_names(compared, docs.count(), window)
+    by_symbol = Window.partitionBy("symbol", "alone")
     shared = (
-        compared.select("id", "text").mapInArrow(lambda b: _symbols(b, window), "symbol long, id long")
-        .select("symbol", "id", F.min("id").over(by_symbol).alias("first"), F.max("id").over(by_symbol).alias("last"))
-        .where("first < last and (symbol & 1 = 0 or first < id)")
+        compared.select("id", "text").mapInArrow(lambda b: _symbols(b, window, common), "symbol long, id long, alone long")
+        .select("symbol", "id", "alone", F.min("id").over(by_symbol).alias("first"), F.max("id").over(by_symbol).alias("last"))
+        .where("alone is not null or first < id or (symbol & 1 = 0 and first < last)")
         .groupBy("id").agg(F.collect_list("symbol").alias("shared"))
     )
     spans = compared.join(shared, "id").select("id", "crc", "text", "shared").mapInArrow(
-        lambda b: _repeats(b, window), "key long, id long, crc int, start int, length int, certain boolean"
+        lambda b: _repeats(b, window, common), "key long, id long, crc int, start int, length int, certain boolean"
     )
     removed = stored(
         spans.withColumn("first", F.min("id").over(Window.partitionBy("key"))).where("certain or first < id")

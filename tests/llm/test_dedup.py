@@ -141,6 +141,22 @@ def test_repeated_passages_match_brute_force(spark, seed):
     assert got == brute_passages(rows, 13)
 
 
+def test_very_common_passages_match_brute_force(spark):
+    rng = random.Random(3)
+    common = [words(n, rng) for n in (13, 20, 90)]
+    rows = []
+    for i in rng.sample(range(-2000, 2000), 3000):
+        shared = common[rng.randrange(3)].split()
+        cut = shared[rng.choice([0, 0, 0, 4]) :]
+        rows.append((i, " ".join([words(rng.randrange(9), rng), *(cut if rng.random() < 0.7 else []), words(rng.randrange(9), rng)])))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    found = substring_dedup.common_names(docs.selectExpr("doc_id id", "text"), len(rows), 13)
+    assert len(found.names) > 50
+    got = {r.id: tuple(r)[1:] for r in substring_dedup.dedup_passages(docs).collect()}
+    want = brute_passages(rows, 13)
+    assert {i: g[:3] for i, g in got.items()} == {i: w[:3] for i, w in want.items()}
+
+
 def test_passages_of_odd_rows(spark):
     rng = random.Random(4)
     text = words(40, rng)
