@@ -12,6 +12,7 @@ from fitspark.llm.common import stored, text_batches
 BUCKETS = 1 << 16
 BYTES_AT_A_TIME = 1 << 20
 SMOOTHING = 0.5
+PARTS = 16  # of the documents of one language, when some are chosen for training
 
 
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +41,12 @@ def train(docs: DataFrame, text_col: str, lang_col: str, per_language: int = 400
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(text).alias("hash")).where(
         "lang is not null and lang <> 'und'"
     )
-    first = Window.partitionBy("lang").orderBy("hash")
-    chosen = labelled.distinct().withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language).drop("n")
+    # The first of each part of a language, then of all parts: no task sorts a whole language.
+    chosen = labelled.distinct().withColumn("part", F.pmod("hash", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        first = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("n", first).where(F.col("n") <= per_language).drop("n")
+    chosen = chosen.drop("part")
     sample = docs.select(F.col(lang_col).cast("string").alias("lang"), text.alias("text"), F.xxhash64(text).alias("hash")).join(
         F.broadcast(chosen), ["lang", "hash"]
     ).dropDuplicates(["lang", "hash"])
