@@ -84,6 +84,9 @@ def near_pairs(prints: DataFrame, distance: int = 4, groups: int = 7) -> DataFra
     others of its cells. A pair is compared in the first cell that it shares: first by
     the Manhattan lower bound, then exactly. More groups make cells smaller and more
     numerous, for larger corpora; the result is the same.
+
+    Both sides are sorted and merged. Spark takes the cells for as small as the
+    fingerprints they come from and would send all of them to every task otherwise.
     """
     bounds = [round(32 * g / groups) * 2 for g in range(groups + 1)]
     masks = [_signed(((1 << bounds[g + 1]) - 1) ^ ((1 << bounds[g]) - 1)) for g in range(groups)]
@@ -107,7 +110,7 @@ def near_pairs(prints: DataFrame, distance: int = 4, groups: int = 7) -> DataFra
     for shift in (1, 2, 4, 8, 16):  # all bits up to the highest of the choice
         upto = upto.bitwiseOR(F.shiftright(upto, shift))
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.choice") == F.col("b.choice"))
         & (F.col("a.cell") == F.col("b.cell"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
