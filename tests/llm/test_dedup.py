@@ -102,6 +102,13 @@ def test_near_fingerprints_are_all_found(spark, groups):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_cells_of_fingerprints_are_not_sent_to_every_task(spark):
+    # Every fingerprint is in 35 cells, which a plan by the size of this small table overlooks.
+    pairs = simhash.near_pairs(spark.range(1000).selectExpr("xxhash64(id) as fingerprint"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_near_documents_share_a_component(spark):
     rng = random.Random(3)
     text = words(400, rng)
