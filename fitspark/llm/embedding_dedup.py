@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from fitspark.llm.common import block_join, blocks_for, components, matrix, smallest_labels, stored, vector_lengths, vectors
 
-BLOCK = 2048  # vectors of one side that a task compares at a time
-CELL = 2048  # vectors per cell of the top level, on average
+# Vectors per cell of the top level, on average, and on each side of a comparison. Every
+# vector is sent once to each cell that it may link to, so larger tables have larger cells.
+LEAST_CELL, LARGEST_CELL = 2048, 16384
+CELLS = 16  # until cells have their largest size
 MOST_CELLS = 1024
+VISITS = 1 << 16  # vectors that a task hands on at a time
+COSINES = 1 << 21  # cosines that a task holds at a time, and links before they are added up
 SLACK = 1e-7  # radians; covers rounding, as every link is verified on its own
 LEAF = 64
 MOST_NODES = 32
@@ -72,8 +76,26 @@ def dual_traversal(left: np.ndarray, right: np.ndarray, least_cosine: float):
             yield a[1], b[1]
 
 
+def _slices(batches, cells: int):
+    """The rows of the batches, so few at a time that visits to all cells stay few, too."""
+    rows = max(1, VISITS // max(1, cells))
+    for batch in batches:
+        for i in range(0, len(batch), rows):
+            yield batch.iloc[i : i + rows]
+
+
+def _linked(a: np.ndarray, b: np.ndarray, least_cosine: float):
+    """Rows and columns of the links between two sets of unit vectors, some at a time."""
+    for i, j in dual_traversal(a, b, least_cosine):
+        others, rows = b[j].T, max(1, COSINES // len(j))
+        for k in range(0, len(i), rows):
+            r, c = np.nonzero(a[i[k : k + rows]] @ others >= least_cosine)
+            if len(r):
+                yield i[k + r], j[c]
+
+
 def links(docs: DataFrame, id_col: str, vector_col: str, cosine: float, length: int) -> tuple[DataFrame, DataFrame]:
-    """``(id, links, label)`` per block in which a vector has links, and the copies.
+    """``(id, links, label)`` for parts of the links of every vector, and the copies.
 
     Equal vectors are compared once, with their number as weight.
     """
@@ -81,21 +103,22 @@ def links(docs: DataFrame, id_col: str, vector_col: str, cosine: float, length:
     copies = stored(
         found.groupBy("vector").agg(F.min("id").alias("first"), F.count_distinct("id").alias("copies")), "distinct_vectors"
     )
-    cells = blocks_for(copies.count(), CELL, 1, MOST_CELLS)
+    rows = copies.count()
+    size = min(LARGEST_CELL, max(LEAST_CELL, rows // CELLS))
+    cells = blocks_for(rows, size, 1, MOST_CELLS)
     centres = copies.orderBy(F.xxhash64("vector"), "first").limit(cells).toPandas()["vector"]
     pivots = matrix(centres) if len(centres) else np.zeros((0, 0))
     pivots = pivots / np.linalg.norm(pivots, axis=1, keepdims=True) if len(pivots) else pivots
     reach = float(np.arccos(cosine)) + SLACK
 
     def home(batches):
-        for batch in batches:
-            if len(batch):
-                x = matrix(batch["vector"])
-                angles = _angles(x / np.linalg.norm(x, axis=1, keepdims=True) @ pivots.T)
-                yield pd.DataFrame({
-                    "id": batch["first"], "copies": batch["copies"], "vector": batch["vector"],
-                    "cell": angles.argmin(1).astype(np.int32), "angle": angles.min(1),
-                })
+        for batch in _slices(batches, len(pivots)):
+            x = matrix(batch["vector"])
+            angles = _angles(x / np.linalg.norm(x, axis=1, keepdims=True) @ pivots.T)
+            yield pd.DataFrame({
+                "id": batch["first"], "copies": batch["copies"], "vector": batch["vector"],
+                "cell": angles.argmin(1).astype(np.int32), "angle": angles.min(1),
+            })
 
     homes = stored(copies.mapInPandas(home, "id long, copies long, vector binary, cell int, angle double"), "cells")
     radii = np.full(len(pivots), -np.inf)
@@ -103,17 +126,16 @@ def links(docs: DataFrame, id_col: str, vector_col: str, cosine: float, length:
         radii[row["cell"]] = row["radius"]
 
     def visits(batches):
-        for batch in batches:
-            if len(batch):
-                x = matrix(batch["vector"])
-                angles = _angles(x / np.linalg.norm(x, axis=1, keepdims=True) @ pivots.T)
-                near = angles <= radii + reach
-                near &= np.arange(len(pivots)) >= batch["cell"].to_numpy()[:, None]  # each pair in one cell
-                row, cell = np.nonzero(near)
-                yield pd.DataFrame({
-                    "id": batch["id"].to_numpy()[row], "copies": batch["copies"].to_numpy()[row],
-                    "vector": batch["vector"].to_numpy()[row], "home": batch["cell"].to_numpy()[row], "cell": cell.astype(np.int32),
-                })
+        for batch in _slices(batches, len(pivots)):
+            x = matrix(batch["vector"])
+            angles = _angles(x / np.linalg.norm(x, axis=1, keepdims=True) @ pivots.T)
+            near = angles <= radii + reach
+            near &= np.arange(len(pivots)) >= batch["cell"].to_numpy()[:, None]  # each pair in one cell
+            row, cell = np.nonzero(near)
+            yield pd.DataFrame({
+                "id": batch["id"].to_numpy()[row], "copies": batch["copies"].to_numpy()[row],
+                "vector": batch["vector"].to_numpy()[row], "home": batch["cell"].to_numpy()[row], "cell": cell.astype(np.int32),
+            })
 
     def compare(here: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if not len(here) or not len(there):
@@ -123,29 +145,32 @@ def links(docs: DataFrame, id_col: str, vector_col: str, cosine: float, length:
         a_id, b_id = here["id"].to_numpy(), there["id"].to_numpy()
         a_n, b_n = here["copies"].to_numpy(), there["copies"].to_numpy()
         same_cell = (there["home"] == there["cell"]).to_numpy()
-        pairs = []
-        for i, j in dual_traversal(a, b, cosine):
-            linked = a[i] @ b[j].T >= cosine
-            if linked.any():
-                r, c = np.nonzero(linked)
-                r, c = i[r], j[c]
-                once = ~same_cell[c] | (a_id[r] < b_id[c])
-                pairs.append(np.stack([r[once], c[once]]).astype(np.int32))
-        if not pairs:
-            return pd.DataFrame({"id": [], "links": [], "label": []})
-        r, c = np.concatenate(pairs, axis=1)
-        a_label, b_label = smallest_labels(r, c, a_id, b_id)
-        a_links = np.bincount(r, b_n[c], len(a)).astype(np.int64)
-        b_links = np.bincount(c, a_n[r], len(b)).astype(np.int64)
-        out = pd.DataFrame({
-            "id": np.concatenate([a_id, b_id]), "links": np.concatenate([a_links, b_links]),
-            "label": np.concatenate([a_label, b_label]),
-        })
-        return out[out["links"] > 0]
+        found, pairs = [], []
+
+        def add_up() -> None:
+            r, c = np.concatenate(pairs, axis=1)
+            pairs.clear()
+            a_label, b_label = smallest_labels(r, c, a_id, b_id)
+            a_links = np.bincount(r, b_n[c], len(a)).astype(np.int64)
+            b_links = np.bincount(c, a_n[r], len(b)).astype(np.int64)
+            out = pd.DataFrame({
+                "id": np.concatenate([a_id, b_id]), "links": np.concatenate([a_links, b_links]),
+                "label": np.concatenate([a_label, b_label]),
+            })
+            found.append(out[out["links"] > 0])
+
+        for r, c in _linked(a, b, cosine):
+            once = ~same_cell[c] | (a_id[r] < b_id[c])
+            pairs.append(np.stack([r[once], c[once]]).astype(np.int32))
+            if sum(p.shape[1] for p in pairs) >= COSINES:
+                add_up()
+        if pairs:
+            add_up()
+        return pd.concat(found) if found else pd.DataFrame({"id": [], "links": [], "label": []})
 
     visitors = homes.mapInPandas(visits, "id long, copies long, vector binary, home int, cell int")
     found_links = block_join(
-        homes.select("cell", "id", "copies", "vector"), visitors, "cell", BLOCK, compare, "id long, links long, label long"
+        homes.select("cell", "id", "copies", "vector"), visitors, "cell", size, compare, "id long, links long, label long"
     )
     members = found.join(copies, "vector").select("id", "first", "copies")
     return stored(found_links, "links_by_block"), stored(members, "members")

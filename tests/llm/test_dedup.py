@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fitspark.llm import embedding_dedup, line_dedup, simhash, substring_dedup
@@ -193,6 +194,21 @@ def test_vector_links_match_brute_force(spark):
     assert embedding_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_vector_links_match_brute_force_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "COSINES", 100)
+    x = np.random.default_rng(8).standard_normal((40, 8))
+    a, b = x[:25] / np.linalg.norm(x[:25], axis=1, keepdims=True), x / np.linalg.norm(x, axis=1, keepdims=True)
+    parts = list(embedding_dedup._linked(a, b, 0.1))
+    assert len(parts) > 5 and max(len(r) for r, _ in parts) <= 100
+    assert sorted(p for r, c in parts for p in zip(r, c)) == sorted(zip(*np.nonzero(a @ b.T >= 0.1)))
+
+
+def test_vectors_are_handed_on_in_bounded_parts():
+    rows = pd.DataFrame({"id": range(20_000)})
+    parts = list(embedding_dedup._slices([rows, rows[:0]], 500))
+    assert max(map(len, parts)) * 500 <= embedding_dedup.VISITS and pd.concat(parts).equals(rows)
+
+
 def test_dual_traversal_keeps_every_link():
     rng = np.random.default_rng(6)
     x = rng.standard_normal((20, 5))[rng.integers(0, 20, 600)] + rng.standard_normal((600, 5)) * 0.03
