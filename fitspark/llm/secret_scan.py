@@ -141,12 +141,13 @@ def secrets(
     )
 
 
+def _count(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_digest(found: DataFrame) -> DataFrame:
     """One line per document for comparison and reports: counts, a digest and a listing."""
-    counts = [
-        F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-        for k, name in enumerate(KINDS[:3])
-    ]
+    counts = [_count(F.col("base"), kind).alias(f"n_{name}") for kind, name in enumerate(KINDS[:3])]
     return found.select(
         F.col("id").alias("doc_id"), *counts,
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),

@@ -30,6 +30,15 @@ def test_spans_match_a_plain_scan(spark):
         assert got[i] == sorted(want)
 
 
+def test_digest_counts_every_kind(spark):
+    # All credentials here are made up for the test.
+    key, run = "AKIA" + "ABCD1234" * 2, "0123456789abcdef" * 2
+    rows = [(1, f"{key} {key}", "s", "en"), (2, f"token={run} {key}", "s", "en"), (3, f"{run} {run} password=abcdef", "s", "en"), (4, None, "s", "en")]
+    found = secret_scan.secret_digest(secret_scan.secrets(spark.createDataFrame(rows, SCHEMA)))
+    got = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in found.collect()}
+    assert got == {1: (0, 2, 0), 2: (1, 1, 1), 3: (1, 0, 2), 4: (0, 0, 0)}
+
+
 def test_positions_stay_right_over_thousands_of_matches(spark):
     text = "é token=abcdef1 " * 3001  # made up for the test
     found = secret_scan.secrets(spark.createDataFrame([(1, text, "s", "en")], SCHEMA)).first().base
