@@ -79,6 +79,16 @@ def test_a_gap_of_exactly_the_limit_is_no_pause(spark):
     assert [(r.pause_no, r.seconds, r.moved_m) for r in routes.track_pauses(points).collect()] == [(1, 301, 0.0)]
 
 
+def test_long_routes_come_in_parts_and_once_per_workout(spark, small_slices):
+    asked = spark.createDataFrame([(3, "a"), (1, "a"), (2, "b"), (4, "unknown"), (5, None)], "request_id long, workout_id string")
+    workouts = spark.createDataFrame([(i, "Run", "", 1.0, 2.0) for i in "abc"], "id string, type string, start_time string, duration double, distance_qty double")
+    rows = [(w, i, "", 1.0, 2.0, 3.0, None) for w, ids in (("a", range(20, 12, -1)), ("c", range(5))) for i in ids]
+    points = spark.createDataFrame(rows, "workout_id string, id long, timestamp string, latitude double, longitude double, altitude double, speed double")
+    found = routes.get_workout(asked, workouts, points, part_points=3).collect()
+    got = sorted((r.workout_id, r.part, r.request_ids, [p.id for p in r.route]) for r in found)
+    assert got == [("a", 0, [1, 3], [13, 14, 15]), ("a", 1, [1, 3], [16, 17, 18]), ("a", 2, [1, 3], [19, 20]), ("b", 0, [2], [])]
+
+
 def test_map_cells_count_workouts_once(spark):
     nan = float("nan")
     rows = [("a", -0.0005, 1.0), ("a", -0.0001, 1.0), (None, -0.0002, 1.0), ("b", 0.0, 1.0), (None, 5.0, 5.0), ("a", nan, 1.0), ("a", None, 1.0)]
