@@ -152,8 +152,8 @@ def dedup_lines(
     texts = docs.select(document.alias("document"), F.col(id_col).alias("id"), text.alias("text")).where("text is not null")
     words, n = _words(F.col("text")), F.size("words")
     lines = stored(
-        _lines(texts).select("document", "id", "line", words.alias("words"))
-        .where(F.exists("words", lambda w: w.rlike(r"[\p{L}\p{N}]")))
+        _lines(texts).where(F.col("text").rlike(r"[\p{L}\p{N}]"))
+        .select("document", "id", "line", words.alias("words"))
         .select(
             F.struct("id", "line", "document").alias("place"),
             F.xxhash64("words").alias("hash"),
