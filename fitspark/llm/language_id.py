@@ -12,7 +12,7 @@ from fitspark.llm.common import stored, text_batches
 BUCKETS = 1 << 16
 BYTES_AT_A_TIME = 1 << 20
 SMOOTHING = 0.5
-PARTS = 16  # of the documents of one language, when some are chosen for training
+PARTS = 16  # of the documents of one language, when some are chosen, and of the chosen texts
 
 
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +30,26 @@ def grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return present, counts[present]
 
 
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """``lang``, ``gram``, ``n``: n-gram counts of the texts of each language, in at most
+    ``PARTS`` parts, however the texts were dealt out before."""
+    def count(batches):
+        import pyarrow as pa
+
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found, n = grams(t or "")
+                sums.setdefault(lang, np.zeros(BUCKETS, np.int64))[found] += n
+        for lang, total in sums.items():
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(at)), pa.array(at.astype(np.int32)), pa.array(total[at])], ["lang", "gram", "n"]
+            )
+
+    return texts.select("lang", "text").repartition(PARTS).mapInArrow(count, "lang string, gram int, n long")
+
+
 def train(docs: DataFrame, text_col: str, lang_col: str, per_language: int = 400) -> tuple[list[str], np.ndarray]:
     """Languages and, for every n-gram bucket, its log-probability in each language.
 
@@ -51,24 +71,7 @@ def train(docs: DataFrame, text_col: str, lang_col: str, per_language: int = 400
         F.broadcast(chosen), ["lang", "hash"]
     ).dropDuplicates(["lang", "hash"])
 
-    def count(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            sums: dict[str, np.ndarray] = {}
-            for lang, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found, n = grams(t or "")
-                sums.setdefault(lang, np.zeros(BUCKETS, np.int64))[found] += n
-            for lang, total in sums.items():
-                at = np.flatnonzero(total)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(at)), pa.array(at.astype(np.int32)), pa.array(total[at])], ["lang", "gram", "n"]
-                )
-
-    counted = stored(
-        sample.select("lang", "text").mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")),
-        "grams",
-    ).toPandas()
+    counted = stored(gram_counts(sample).groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams").toPandas()
     languages = sorted(counted["lang"].unique())
     table = np.full((BUCKETS, len(languages)), SMOOTHING)
     for k, lang in enumerate(languages):

@@ -147,6 +147,14 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify(df.limit(0), model).count() == 0
 
 
+def test_counts_of_ngrams_do_not_grow_with_the_partitions(spark):
+    texts = spark.range(0, 20, 1, 20).selectExpr("'en' as lang", "'one and the same text' as text")
+    counted = language_id.gram_counts(texts).collect()
+    buckets = language_id.grams("one and the same text")[0]
+    assert len(counted) <= language_id.PARTS * len(buckets)
+    assert sum(r.n for r in counted) == 20 * language_id.grams("one and the same text")[1].sum()
+
+
 def test_copies_of_a_text_train_once(spark):
     rows = [(i, f"the of and {i} that with", None, "en") for i in range(5)] + [(9, "zur mit und nicht", None, "xx")]
     copied = rows + [(i, rows[0][1], None, "en") for i in range(100, 400)]
