@@ -5,9 +5,10 @@ import math
 from collections import defaultdict
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from fitspark.operators.courses import repeated_courses
+from fitspark.operators.courses import nearest_in_area, repeated_courses
 from fitspark.operators.units import standard_units, unknown_unit_counts
 from fitspark.schemas import WORKOUTS
 from tests.conftest import assert_same_rows, data_dir
@@ -48,6 +49,28 @@ def test_courses_of_every_similarity_find_their_match(spark):
     assert repeated_courses(points.where("false")).isEmpty()
 
 
+def test_long_and_short_courses_meet_in_busy_areas(spark):
+    # Made-up tracks: straight lines of 1 to 900 cells around one crossing, on both sides of zero.
+    rows = []
+    for i in range(60):
+        length, start = (1, 7, 40, 300, 900)[i % 5], -(i * 37 % 50)
+        for step in range(start, start + length):
+            lat, lon = (step, i % 3) if i % 2 else (i % 4, step)
+            rows.append((f"t{i}", lat / 1000 + 0.0005, lon / 1000 + 0.0005))
+    points = spark.createDataFrame(rows, "workout_id string, latitude double, longitude double")
+    assert_same_rows(repeated_courses(points, area_visits=500).collect(), list(best_matches(rows)))
+
+
+def test_courses_through_one_cell_leave_a_task_without_their_pairs():
+    tracks = 300  # each has a cell of its own and one in common
+    course = np.repeat(np.arange(tracks), 2)
+    lat = np.where(np.arange(2 * tracks) % 2, course, -1)
+    found = list(nearest_in_area(course, lat, np.zeros_like(lat), np.full_like(lat, 2), np.ones(2 * tracks, bool)))
+    own, match, shared, similarity = (np.concatenate(c) for c in zip(*found))
+    assert own.tolist() == list(range(tracks)) and match.tolist() == [1] + [0] * (tracks - 1)
+    assert set(shared) == {1} and set(similarity) == {1 / 3}
+
+
 def test_units_are_converted_and_unknown_ones_reported(spark):
     def workout(**values):
         return tuple(values.get(f.name) for f in WORKOUTS)
