@@ -163,3 +163,10 @@ def test_many_input_files_are_parsed_where_they_are_read(spark):
             assert job(spark, f"{folder}/few").rdd.getNumPartitions() == cores
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
+def test_a_new_store_has_empty_tables_without_python_workers(spark):
+    store = WorkoutStore(spark, scratch_dir(spark, "new-store"))
+    for rows in (store.workouts(), store.route_points(), store.import_log()):
+        assert rows.isEmpty() and "ExistingRDD" not in rows._jdf.queryExecution().toString()
+    assert store.totals() == (0, 0)
