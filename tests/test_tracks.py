@@ -144,3 +144,26 @@ def test_overlaps_equal_a_comparison_of_all_pairs(spark, scale):
                 want.append((name, other, int(shared.total_seconds()), shared / longest))
     assert want
     assert_same_rows(overlaps.overlapping_workouts(workouts).collect(), want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_splits_are_reached_as_in_a_walk_along_each_track(spark, small_slices, scale):
+    points = spark.read.parquet(f"{data_dir(scale)}/route_points.parquet")
+    want = {}
+    for workout, track in tracks_of(points).items():
+        along = 0.0
+        for before, sample in zip([track[0], *track], track):
+            along += metres(before[2:], sample[2:])
+            want.setdefault((workout, int(along // 700)), sample[0])
+    assert_same_rows(routes.reached_splits(points, 700.0).collect(), [(*key, ts) for key, ts in want.items()])
+
+
+def test_samples_are_sorted_once_to_find_splits(spark):
+    """Every further sort would hold a task's samples in memory once more."""
+    points = spark.read.parquet(f"{data_dir()}/route_points.parquet")
+    step = routes.reached_splits(points)._jdf.queryExecution().executedPlan().initialPlan()
+    names = [step.nodeName()]
+    while not step.children().isEmpty():  # down to the samples; tables joined to them stand second
+        step = step.children().head()
+        names.append(step.nodeName())
+    assert "ExistingRDD" in names[-1] and names.count("Sort") == 1
